@@ -70,7 +70,8 @@ def approx_ranking_metrics(
     doubtful = estimates.where("in_doubt").select(period)
     if doubtful.isEmpty():
         return settled
-    exact = curves.score_curve(lookup(twice, doubtful, [period], "left_semi"), label, score, [period])
+    unsettled = lookup(twice, doubtful, [period], "left_semi")
+    exact = curves.score_curve(unsettled, label, score, [period])
     return settled.union(exact.groupBy(period).agg(*result))
 
 

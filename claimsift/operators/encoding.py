@@ -22,8 +22,9 @@ from claimsift.sources.scratch import inline_if_few, local_frame
 # What identifies a claim or its delivery, and what would give the label away.
 _IDENTIFYING = ("claim_id", "provider_id", "patient_id", SERVICE_DATE)
 _BOOKKEEPING = ("line_id", "file_name", "line_no", "message_id", "received_at", "change_kind")
-_DECISIONS = ("reason_code", "claim_status", "outcome", "follow_up_required", "ar_status", "verdict")
-NEVER_FEATURES = (*_IDENTIFYING, *_BOOKKEEPING, *_DECISIONS, *RULE_FLAGS, *INTERMEDIATE_VALUES)
+_DECISIONS = ("reason_code", "claim_status", "outcome", "follow_up_required", "ar_status")
+_DERIVED = ("verdict", *RULE_FLAGS, *INTERMEDIATE_VALUES)
+NEVER_FEATURES = (*_IDENTIFYING, *_BOOKKEEPING, *_DECISIONS, *_DERIVED)
 
 # A model holds the names of its features, and its trainer one number per feature and row.
 MAX_MODEL_INDICATORS = 100_000

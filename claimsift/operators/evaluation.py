@@ -87,7 +87,9 @@ def metrics_by_segment(
     )
 
 
-def threshold_workload(scored: DataFrame, label: str = LABEL, score: str = PROBABILITY) -> DataFrame:
+def threshold_workload(
+    scored: DataFrame, label: str = LABEL, score: str = PROBABILITY
+) -> DataFrame:
     """For each whole percent as threshold: the claims to review and the money caught and missed."""
     # The product can be off by a rounding error, as 100 * 0.57 < 57; the comparison cannot.
     nearest = F.rint(100 * F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)))

@@ -12,6 +12,7 @@ from claimsift.operators.history import (
     USUAL_BILL,
     add_group_features,
 )
+from claimsift.operators.skew import narrow_to
 from claimsift.schema import SERVICE_DATE
 
 BILLED_DEVIATION = "billed_amt_dev_from_avg_proc_by_provider"

@@ -87,7 +87,8 @@ def provider_rule_sensitivity(
     hits = [F.count_if(name).alias(name) for name in chosen.values()]
     n_codes = codes.agg(*hits).first()
     billed = lookup(claims.where(F.col("provider_id").isNotNull()), codes, ["procedure_code"])
-    providers = materialize(billed.groupBy("provider_id").agg(F.count("*").alias("n_claims"), *hits))
+    n_claims = F.count("*").alias("n_claims")
+    providers = materialize(billed.groupBy("provider_id").agg(n_claims, *hits))
 
     settings = list(product(top_percents, quantile_percents))
     cutoffs = providers.agg(
@@ -154,7 +155,7 @@ def billing_outliers(claims: DataFrame, n: int = 10) -> DataFrame:
 
 
 def input_shift(messages: DataFrame, scaler: Scaler) -> DataFrame:
-    """Mean and spread of each month's scaled inputs, which were 0 and 1 when the scaler was fitted."""
+    """Mean and spread of each month's scaled inputs, which were 0 and 1 at the time of fitting."""
     scaled = scaler.transform(messages).withColumn("received_month", month_of("received_at"))
     values = scaled.unpivot("received_month", list(scaler.moments), "column_name", "value")
     return values.groupBy("received_month", "column_name").agg(

@@ -27,6 +27,12 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small table ahead of costly work on each row, which a single task would get."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if is_small(rows) else rows
+
+
 @dataclass(frozen=True)
 class HeavyKeys:
     """The values of ``keys`` that are too frequent for one task, and how many parts each needs."""
@@ -86,7 +92,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
 def salt_heavy_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare both sides for a shuffle on the returned keys, with no oversized group of ``rows``."""
+    """Prepare both sides for a shuffle on the returned keys, with no huge group of ``rows``."""
     heavy = find_heavy_keys(rows, keys)
     if heavy is None:
         return rows, table, list(keys)

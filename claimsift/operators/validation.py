@@ -121,7 +121,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def discover_columns(lines: DataFrame, known: Columns = CLAIM_COLUMNS) -> tuple[ClaimColumn, ...]:
-    """The known columns and then all others of the delivery, as ``extra_<name>`` of fitting type."""
+    """The known columns, then the delivery's others as ``extra_<name>`` with a fitting type."""
     others = ~F.col("column_name").isin([column.header for column in known])
     inferred = infer_column_types(lines).where(others).orderBy("column_name")
     extras = [

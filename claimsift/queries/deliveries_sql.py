@@ -31,8 +31,10 @@ split AS (
     SELECT *, {_TEXTS} FROM data_lines
 ), dated AS (
     SELECT *, CAST(CASE
-        WHEN date_of_service ~ '\d{{4}}-\d\d-\d\d' THEN try_strptime(date_of_service, '%Y-%m-%d')
-        WHEN date_of_service ~ '\d\d?/\d\d?/\d{{4}}' THEN try_strptime(date_of_service, '%m/%d/%Y')
+        WHEN date_of_service SIMILAR TO '\d{{4}}-\d\d-\d\d'
+            THEN try_strptime(date_of_service, '%Y-%m-%d')
+        WHEN date_of_service SIMILAR TO '\d\d?/\d\d?/\d{{4}}'
+            THEN try_strptime(date_of_service, '%m/%d/%Y')
     END AS DATE) AS service_day
     FROM texts
 ), judged AS (
@@ -41,9 +43,11 @@ split AS (
         WHEN len(fields) <> len(names) THEN 'field_count'
         WHEN claim_id IS NULL THEN 'missing_id'
         WHEN service_day IS NULL THEN 'bad_date'
-        WHEN billed_amount !~ '-?\d+(\.\d+)?' OR allowed_amount !~ '-?\d+(\.\d+)?'
-            OR paid_amount !~ '-?\d+(\.\d+)?'
-            OR units !~ '-?\d{{1,9}}' OR patient_age !~ '-?\d{{1,9}}' THEN 'bad_number'
+        WHEN billed_amount NOT SIMILAR TO '-?\d+(\.\d+)?'
+            OR allowed_amount NOT SIMILAR TO '-?\d+(\.\d+)?'
+            OR paid_amount NOT SIMILAR TO '-?\d+(\.\d+)?'
+            OR units NOT SIMILAR TO '-?\d{{1,9}}'
+            OR patient_age NOT SIMILAR TO '-?\d{{1,9}}' THEN 'bad_number'
     END AS reject_reason
     FROM dated
 )"""
@@ -79,8 +83,8 @@ WITH {_LINES}, cells AS (
 )
 SELECT column_name,
     count(*) - count(cell) AS n_missing,
-    count(*) FILTER (cell ~ '-?\d+') AS n_whole,
-    count(*) FILTER (cell ~ '-?\d+\.\d+') AS n_decimal,
+    count(*) FILTER (cell SIMILAR TO '-?\d+') AS n_whole,
+    count(*) FILTER (cell SIMILAR TO '-?\d+\.\d+') AS n_decimal,
     count(cell) - n_whole - n_decimal AS n_text,
     CASE WHEN n_text > 0 THEN 'string' WHEN n_decimal + n_missing > 0 THEN 'double'
         ELSE 'bigint' END AS inferred_type

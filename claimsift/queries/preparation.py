@@ -20,7 +20,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model input with its fitted state: label, scaled numbers and set indicators."""
     claims = CLAIMS.read_as_stored(spark, data_dir)
     matrix = preparation.build_feature_matrix(claims, OutputFolder.temporary(spark))
-    return matrix.rows.select("claim_id", LABEL, *NUMERIC_FIELDS, *ENGINEERED_FEATURES, "indicators")
+    numbers = (*NUMERIC_FIELDS, *ENGINEERED_FEATURES)
+    return matrix.rows.select("claim_id", LABEL, *numbers, "indicators")
 
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

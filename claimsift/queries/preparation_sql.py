@@ -74,7 +74,7 @@ FROM (SELECT DISTINCT * FROM claim_feed) r
 
 PREPARE_TRAINING_SET = f"""
 WITH {LABELLING}, classes AS (
-    SELECT is_fraud, count(claim_id) AS n_all, (SELECT count(*) FROM claims) AS n,
+    SELECT is_fraud, count(claim_id) AS n_all, sum(count(claim_id)) OVER () AS n,
         n - (3 * n + 9) // 10 AS t
     FROM (VALUES (0), (1)) both_labels(is_fraud) LEFT JOIN labelled USING (is_fraud)
     GROUP BY is_fraud

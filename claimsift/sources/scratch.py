@@ -15,7 +15,10 @@ from claimsift.errors import ClaimsiftError
 from claimsift.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_INLINE_ROWS = 10_000
+
+# Session setting: the longest list that may be collected and made part of a plan.
+INLINE_ROWS_SETTING = "spark.claimsift.maxInlineRows"
+DEFAULT_INLINE_ROWS = 10_000
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -73,10 +76,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def inline_if_few(rows: DataFrame) -> DataFrame:
     """Compute a list that is usually short, such as one of codes, and make it part of the plan.
 
-    If it turns out longer than ``MAX_INLINE_ROWS``, it is left distributed and whole.
+    If it turns out longer than the session allows, it is left distributed and whole.
     """
-    found = rows.limit(MAX_INLINE_ROWS + 1).toArrow()
-    if found.num_rows > MAX_INLINE_ROWS:
+    limit = int(rows.sparkSession.conf.get(INLINE_ROWS_SETTING, str(DEFAULT_INLINE_ROWS)))
+    found = rows.limit(limit + 1).toArrow()
+    if found.num_rows > limit:
         return rows
     return rows.sparkSession.createDataFrame(found, rows.schema)
 

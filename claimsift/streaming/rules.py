@@ -17,7 +17,9 @@ class RuleAlerts(StreamJob):
     The suspicious providers are found among the stored claims once, at the first start.
     """
 
-    def __init__(self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES):
+    def __init__(
+        self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES
+    ):
         super().__init__(output)
         self.rules = rules
         self.providers = output.table(
@@ -29,8 +31,9 @@ class RuleAlerts(StreamJob):
         return stream.select("message_id", "claim_id", *judged).dropDuplicates(["message_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = labelling.label_claims(batch, self.rules, self.providers).where(F.col(LABEL) == 1)
-        self.append("alerts", batch_id, lambda: alerts.select("message_id", "claim_id", *RULE_FLAGS))
+        labelled = labelling.label_claims(batch, self.rules, self.providers)
+        alerts = labelled.where(F.col(LABEL) == 1).select("message_id", "claim_id", *RULE_FLAGS)
+        self.append("alerts", batch_id, lambda: alerts)
 
     def result(self) -> DataFrame:
         return self.appended("alerts")
@@ -42,7 +45,9 @@ class SuspiciousProviders(StreamJob):
     The high-cost procedures are found among the stored claims once, at the first start.
     """
 
-    def __init__(self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES):
+    def __init__(
+        self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES
+    ):
         super().__init__(output)
         self.rules = rules
         self.table = VersionedTable(output / "providers", ["provider_id"])

@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from claimsift.operators.skew import HEAVY_KEY_SETTING
 from claimsift.session import build_session
 from claimsift.sources import scratch
 from claimsift.sources.outputs import OutputFolder
-from tests.helpers import session_settings
+from tests.awkward_data import write_awkward_data
+from tests.helpers import AS_IF_HUGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +46,8 @@ def output(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small data take the ways of huge data: many slices, heavy keys and no small table."""
-    monkeypatch.setattr(scratch, "MAX_INLINE_ROWS", 1)
-    settings = {
-        HEAVY_KEY_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+def as_if_huge(spark):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 
@@ -63,3 +56,10 @@ def either_scale(request):
     """Run a test twice, once on each set of ways."""
     if request.param == "as_if_huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)

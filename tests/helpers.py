@@ -1,5 +1,7 @@
 """Builders for made-up rows, and comparisons of tables."""
 
+import csv
+import io
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -8,12 +10,22 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from claimsift.schema import CLAIM_SCHEMA, FEED_SCHEMA
+from claimsift.operators.skew import HEAVY_KEY_SETTING
+from claimsift.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, FEED_SCHEMA
 from claimsift.sources import tables
-from claimsift.sources.scratch import local_frame
+from claimsift.sources.scratch import INLINE_ROWS_SETTING, local_frame
 
 TABLES = (tables.CLAIMS, tables.CSV_LINES, tables.FEED, tables.AUDITS, tables.SCORES)
 
+# Sends small data the ways of huge data: many slices, heavy keys, and no table that is small.
+AS_IF_HUGE = {
+    HEAVY_KEY_SETTING: "4",
+    INLINE_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 # A made-up claim on which no rule fires.
 ORDINARY_CLAIM = {
     "provider_id": "north",
@@ -39,6 +51,10 @@ class Stop(Exception):
     """Stands for whatever ends a job midway."""
 
 
+def stop(*arguments, **options):
+    raise Stop
+
+
 def claim(claim_id, **values):
     return {"claim_id": claim_id, **ORDINARY_CLAIM, **values}
 
@@ -48,6 +64,21 @@ def message(message_id, day, claim_id, **values):
     return {**received, **claim(claim_id, **values)}
 
 
+def csv_text(claims, columns=CLAIM_COLUMNS):
+    text = io.StringIO()
+    writer = csv.writer(text)
+    writer.writerow(column.header for column in columns)
+    writer.writerows([row[column.name] for column in columns] for row in claims)
+    return text.getvalue()
+
+
+def write_csv_files(lines, folder):
+    """Turn a pandas table of lines back into the files that they came from."""
+    folder.mkdir(exist_ok=True)
+    for name, of_file in lines.sort_values("line_no").groupby("file_name"):
+        (folder / name).write_text("".join(f"{text}\n" for text in of_file.line_text), "utf-8")
+
+
 def frame(spark, rows, schema):
     """A DataFrame of tuples or dicts, spread over several partitions."""
     names = [field.split()[0] for field in schema.split(",")]
