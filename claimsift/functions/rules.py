@@ -8,6 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The columns of a claim that the rules look at.
+RULE_FIELDS = (
+    "provider_id",
+    "procedure_code",
+    "billed_amount",
+    "allowed_amount",
+    "paid_amount",
+    "reason_code",
+)
+
 
 @dataclass(frozen=True)
 class RuleSettings:

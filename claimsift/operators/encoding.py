@@ -52,6 +52,20 @@ def column_roles(
     return roles
 
 
+def describe_columns(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Per column: its ``role``, and ``n_features``, how many inputs of a model it turns into."""
+    roles = column_roles(rows, label)
+    described = local_frame(
+        rows.sparkSession,
+        [(name, role, int(role == "numeric")) for name, role in roles.items()],
+        "column_name string, role string, n_features bigint",
+    )
+    levels = fit_levels(rows, [name for name, role in roles.items() if role == "text"])
+    indicators = levels.select("column_name", F.lit("text"), flag(F.col("level_no") > 0))
+    columns = described.union(indicators).groupBy("column_name", "role")
+    return columns.agg(F.sum("n_features").alias("n_features"))
+
+
 class Moments(NamedTuple):
     """Mean and population standard deviation; ``None`` for a column without values."""
 

@@ -11,8 +11,8 @@ from claimsift.operators.history import (
     PROVIDER_COUNT,
     USUAL_BILL,
     add_group_features,
+    add_group_features_among,
 )
-from claimsift.operators.skew import narrow_to
 from claimsift.schema import SERVICE_DATE
 
 BILLED_DEVIATION = "billed_amt_dev_from_avg_proc_by_provider"
@@ -58,9 +58,8 @@ def engineer_features(claims: DataFrame, others: DataFrame | None = None) -> Dat
         if others is None:
             enriched = add_group_features(enriched, features, source=claims)
         else:
-            context = narrow_to(others, claims, features[0].keys).select(*HISTORY_FIELDS)
-            together, source = (_with_context(rows, context) for rows in (enriched, claims))
-            enriched = add_group_features(together, features, source).where("_is_wanted")
+            context = others.select(*HISTORY_FIELDS)
+            enriched = add_group_features_among(enriched, context, features, source=claims)
     completed = enriched.withColumns(
         {
             **zero_paid_denial(),
@@ -70,7 +69,3 @@ def engineer_features(claims: DataFrame, others: DataFrame | None = None) -> Dat
         }
     )
     return completed.select(*claims.columns, *ENGINEERED_FEATURES)
-
-
-def _with_context(rows: DataFrame, context: DataFrame) -> DataFrame:
-    return rows.withColumn("_is_wanted", F.lit(True)).unionByName(context, allowMissingColumns=True)

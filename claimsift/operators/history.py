@@ -15,11 +15,14 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.basic import flag
 from claimsift.operators.skew import find_heavy_keys, lookup, narrow_to
 from claimsift.schema import SERVICE_DATE
 from claimsift.sources.scratch import materialize
 
 _COPY_TAG = "_copy_tag"
+_IS_WANTED = "_is_wanted"
+_IS_UNCOUNTED = "_is_uncounted"
 
 # What orders claims of one day, as far as a table has these columns.
 _SAME_DAY_ORDER = ("claim_id", "line_id", _COPY_TAG)
@@ -51,31 +54,15 @@ class TrailingCount:
     tells_copies_apart: ClassVar[bool] = False
 
     def over_window(self, claims: DataFrame) -> Column:
-        return F.when(_all_filled(self.keys), self.trailing_sum(F.lit(1))).otherwise(0)
+        return F.when(_all_filled(self.keys), self.trailing_sum(_count_of(claims))).otherwise(0)
 
     def summary(self, claims: DataFrame) -> DataFrame:
         return self.per_day(claims).drop("n_claims")
 
-    def on_days_of(self, claims: DataFrame, history: DataFrame) -> DataFrame:
-        """The summary for the keys and days of ``claims``, counting those of ``history`` only."""
-        day_keys = [*self.keys, SERVICE_DATE]
-        # The days asked about join the history without counting, as they need not occur in it.
-        events = history.select(*day_keys, F.lit(1).alias("n")).unionByName(
-            claims.select(*day_keys, F.lit(0).alias("n"))
-        )
-        return (
-            events.where(_all_filled(self.keys))
-            .groupBy(*day_keys)
-            .agg(F.sum("n").alias("n_claims"), (F.min("n") == 0).alias("is_asked"))
-            .withColumn(self.name, self.trailing_sum(F.col("n_claims")))
-            .where(F.col("is_asked") & (F.col(self.name) > 0))
-            .select(*day_keys, self.name)
-        )
-
     def per_day(self, claims: DataFrame) -> DataFrame:
         """One row per key and service day, with the day's ``n_claims`` and the feature."""
         days = claims.where(_all_filled(self.keys)).groupBy(*self.keys, SERVICE_DATE)
-        counts = days.agg(F.count("*").alias("n_claims"))
+        counts = days.agg(F.sum(_count_of(claims)).alias("n_claims"))
         return counts.withColumn(self.name, self.trailing_sum(F.col("n_claims")))
 
     def trailing_sum(self, count: Column) -> Column:
@@ -171,20 +158,37 @@ def add_group_features(
     return windowed.unionByName(summarised.drop(_COPY_TAG))
 
 
+def add_group_features_among(
+    claims: DataFrame,
+    others: DataFrame,
+    features: Sequence[GroupFeature],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """As :func:`add_group_features`, with ``others`` that count but are not returned.
+
+    If there are few ``claims``, only the others that share a key with them are shuffled.
+    """
+    source = claims if source is None else source
+    context = narrow_to(others, source, features[0].keys)
+    together, cheap = (
+        rows.withColumn(_IS_WANTED, F.lit(True)).unionByName(context, allowMissingColumns=True)
+        for rows in (claims, source)
+    )
+    wanted = add_group_features(together, features, cheap).where(F.col(_IS_WANTED))
+    return wanted.select(*claims.columns, *(feature.name for feature in features))
+
+
 def attach_history(
     incoming: DataFrame,
     history: DataFrame,
     counts: Sequence[TrailingCount] = (PAIR_COUNT, PROVIDER_COUNT),
 ) -> DataFrame:
-    """Add counts of the claims in ``history`` to ``incoming`` ones, which do not count themselves.
-
-    For a small delivery, only the history of its own patients and providers is shuffled.
-    """
-    enriched = incoming
+    """Add counts of the claims in ``history`` to ``incoming`` ones, which do not count."""
+    enriched = asking = incoming.withColumn(_IS_UNCOUNTED, F.lit(True))
     for count in counts:
-        relevant = narrow_to(history, incoming, count.keys)
-        enriched = _join_summary(enriched, count, count.on_days_of(incoming, relevant))
-    return enriched.select(*incoming.columns, *(count.name for count in counts))
+        earlier = history.select(*count.keys, SERVICE_DATE)
+        enriched = add_group_features_among(enriched, earlier, [count], source=asking)
+    return enriched.drop(_IS_UNCOUNTED)
 
 
 def _join_summary(claims: DataFrame, feature: GroupFeature, summary: DataFrame) -> DataFrame:
@@ -192,6 +196,11 @@ def _join_summary(claims: DataFrame, feature: GroupFeature, summary: DataFrame)
     return joined.withColumn(feature.name, F.coalesce(feature.name, F.lit(feature.default)))
 
 
+def _count_of(claims: DataFrame) -> Column:
+    """What each row adds to a count of claims."""
+    return flag(F.col(_IS_UNCOUNTED).isNull()) if _IS_UNCOUNTED in claims.columns else F.lit(1)
+
+
 def _all_filled(keys: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key).isNotNull() for key in keys))
 

@@ -122,4 +122,4 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     wanted = wanted.select(*keys)
     if not is_small(wanted):
         return rows
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimsift.errors import InvalidDataError
 from claimsift.functions import csv_fields
 from claimsift.functions.basic import flag
-from claimsift.operators.skew import lookup
+from claimsift.operators.skew import lookup, use_all_cores
 from claimsift.schema import CLAIM_COLUMNS, SERVICE_DATE, ClaimColumn
 
 LINE_FIELDS = ("line_id", "file_name", "line_no", "line_text")
@@ -93,10 +93,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     As in an untyped read, a missing value turns a column of whole numbers into doubles.
     """
-    values = F.explode(F.array(csv_fields.line_values(F.col("line_text"))))
     fields = (
-        lookup(lines.where(_is_data_line()), _headers(lines), ["file_name"], "inner")
-        .select("names", values.alias("values"))
+        _data_lines_beside(_headers(lines), lines)
         .where(F.size("names") == F.size("values"))
         .select(F.inline(F.arrays_zip("names", "values")).alias("column_name", "value"))
     )
@@ -165,9 +163,15 @@ def _split_data_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         F.array(*positions).alias("positions"),
         (F.size(F.array_except(_required_headers(columns), "names")) == 0).alias("is_usable"),
     )
+    return _data_lines_beside(layouts, lines)
+
+
+def _data_lines_beside(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Data lines with their ``values``, and the columns of their row in ``files``."""
+    data_lines = use_all_cores(lines.where(_is_data_line()))
     # Behind a generator, a line is split once and not again for each filter on its values.
     values = F.explode(F.array(csv_fields.line_values(F.col("line_text"))))
-    return lookup(lines.where(_is_data_line()), layouts, ["file_name"]).withColumn("values", values)
+    return lookup(data_lines, files, ["file_name"]).withColumn("values", values)
 
 
 def _fits_header() -> Column:

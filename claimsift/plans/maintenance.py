@@ -30,7 +30,10 @@ class ClaimStore:
         self.provider_days = VersionedTable(folder / "provider_days", revisions.PROVIDER_DAY)
 
     def load(self, claims: DataFrame) -> None:
-        """Begin with these claims as version 0, unless the store has begun already."""
+        """Begin with these claims as version 0, unless the store has begun already.
+
+        The store keeps the columns that they have, which need only cover what is to follow it.
+        """
         self.claims.commit(0, lambda: revisions.initial_claim_rows(claims))
 
     def merge(self, messages: DataFrame, version: int | None = None) -> int:

@@ -7,6 +7,7 @@ from claimsift.operators import features, history
 from claimsift.operators.history import PAIR_COUNT, PATIENT_GAP, PROVIDER_COUNT, USUAL_BILL
 from claimsift.schema import SERVICE_DATE
 from claimsift.sources.outputs import OutputFolder
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import CLAIMS, FEED
 
 
@@ -57,7 +58,7 @@ def attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming message with the counts of its patient's and provider's stored claims."""
     feed = FEED.read(spark, data_dir)
     messages = feed.select("message_id", "claim_id", *PAIR_COUNT.keys, SERVICE_DATE).distinct()
-    enriched = history.attach_history(messages, CLAIMS.read(spark, data_dir))
+    enriched = history.attach_history(materialize(messages), CLAIMS.read(spark, data_dir))
     return enriched.select("message_id", "claim_id", PAIR_COUNT.name, PROVIDER_COUNT.name)
 
 

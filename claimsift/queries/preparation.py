@@ -31,6 +31,11 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_training_set(matrix, output).class_balance()
 
 
+def model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which claim columns a model may use, and how many features each of them turns into."""
+    return encoding.describe_columns(CLAIMS.read_as_stored(spark, data_dir))
+
+
 def one_hot_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted levels of each text feature, with the name and position of their indicators."""
     return encoding.fit_levels(CLAIMS.read(spark, data_dir), TEXT_FIELDS).drop("level_no")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from claimsift.operators.features import ENGINEERED_FEATURES
 from claimsift.queries.features_sql import features_of
 from claimsift.queries.rules_sql import LABELLING
-from claimsift.schema import NUMERIC_FIELDS, TEXT_FIELDS
+from claimsift.schema import CLAIM_FIELDS, NUMERIC_FIELDS, TEXT_FIELDS
 
 
 def scaled(columns: Sequence[str], fitted_on: str) -> str:
@@ -49,6 +49,16 @@ cells AS (
     FROM counted
 )"""
 
+MODEL_COLUMNS = f"""
+WITH {_LEVELS}
+SELECT column_name,
+    CASE WHEN column_name IN {TEXT_FIELDS} THEN 'text'
+        WHEN column_name IN {NUMERIC_FIELDS} THEN 'numeric' ELSE 'excluded' END AS role,
+    count(indicator_index) + CAST(column_name IN {NUMERIC_FIELDS} AS INT) AS n_features
+FROM unnest({list(CLAIM_FIELDS)}) names(column_name) LEFT JOIN levels USING (column_name)
+GROUP BY column_name
+"""
+
 ONE_HOT_LEVELS = f"WITH {_LEVELS} SELECT * FROM levels"
 
 ONE_HOT_ENCODE = f"""
@@ -74,7 +84,7 @@ FROM (SELECT DISTINCT * FROM claim_feed) r
 
 PREPARE_TRAINING_SET = f"""
 WITH {LABELLING}, classes AS (
-    SELECT is_fraud, count(claim_id) AS n_all, sum(count(claim_id)) OVER () AS n,
+    SELECT is_fraud, count(claim_id) AS n_all, greatest(sum(count(claim_id)) OVER (), 1) AS n,
         n - (3 * n + 9) // 10 AS t
     FROM (VALUES (0), (1)) both_labels(is_fraud) LEFT JOIN labelled USING (is_fraud)
     GROUP BY is_fraud

@@ -56,11 +56,13 @@ PROVIDER_RULE_SENSITIVITY = f"WITH {LABELLING} " + " UNION ALL ".join(
 )
 
 RULES_AGAINST_VERDICTS = f"""
-WITH {labelling_of("audited_claims")}, counts AS (
-    SELECT rule_name, {cells("fired = 1")}
+WITH {labelling_of("audited_claims")}, firings AS (
     FROM labelled
     UNPIVOT (fired FOR rule_name IN (rule_1, rule_2, rule_3, rule_4, is_fraud AS "any"))
-    GROUP BY rule_name
+), counts AS (
+    SELECT rule_name, {cells("fired = 1")}
+    FROM unnest(['rule_1', 'rule_2', 'rule_3', 'rule_4', 'any']) names(rule_name)
+    LEFT JOIN firings USING (rule_name) GROUP BY rule_name
 )
 SELECT rule_name, tp, fp, fn,
     {share("tp", "tp + fp")} AS fraud_precision, {share("tp", "tp + fn")} AS fraud_recall

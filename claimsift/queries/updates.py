@@ -1,7 +1,11 @@
 """Merge the feed into the stored claims, and bring what is derived from them up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.functions.rules import RULE_FIELDS
+from claimsift.operators.revisions import PROVIDER_DAY
 from claimsift.plans.maintenance import ClaimStore
 from claimsift.schema import CLAIM_FIELDS
 from claimsift.sources.outputs import OutputFolder
@@ -10,14 +14,14 @@ from claimsift.sources.tables import CLAIMS, FEED
 
 def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per claim after the merge, marked as kept, updated or inserted."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, CLAIM_FIELDS)
     store.merge(FEED.read(spark, data_dir))
     return store.claims.read().select(*CLAIM_FIELDS, "message_id", "change_kind")
 
 
 def relabel_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored labels after the merge, and list the claims whose label has turned."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, ["claim_id", *RULE_FIELDS])
     store.refresh_labels()
     version = store.merge(FEED.read(spark, data_dir))
     store.refresh_labels()
@@ -26,14 +30,14 @@ def relabel_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers' stored daily and 30-day counts, after the feed's changes have gone in."""
-    store = _loaded_store(spark, data_dir)
+    store = _loaded_store(spark, data_dir, ["claim_id", *PROVIDER_DAY])
     store.refresh_provider_days()
     store.merge(FEED.read(spark, data_dir))
     store.refresh_provider_days()
     return store.provider_days.read()
 
 
-def _loaded_store(spark: SparkSession, data_dir: str) -> ClaimStore:
+def _loaded_store(spark: SparkSession, data_dir: str, fields: Sequence[str]) -> ClaimStore:
     store = ClaimStore(OutputFolder.temporary(spark))
-    store.load(CLAIMS.read(spark, data_dir))
+    store.load(CLAIMS.read(spark, data_dir).select(*fields))
     return store

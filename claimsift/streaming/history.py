@@ -11,8 +11,10 @@ from claimsift.operators.history import PAIR_COUNT, PATIENT_GAP, USUAL_BILL, add
 from claimsift.operators.skew import lookup, narrow_to
 from claimsift.schema import SERVICE_DATE
 from claimsift.sources.outputs import OutputFolder
+from claimsift.sources.scratch import materialize
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.job import StreamJob
+from claimsift.streaming.repeats import without_repeats
 
 
 class ProviderVolumes(StreamJob):
@@ -57,7 +59,7 @@ class PatientHistory(StreamJob):
         return self.table.read().select("claim_id", PATIENT_GAP.name, PAIR_COUNT.name)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        arrived = revisions.each_claim_once(batch)
+        arrived = materialize(revisions.each_claim_once(batch))
         if not self.table.versions():
             return add_group_features(arrived, self._FEATURES)
 
@@ -78,13 +80,15 @@ class BilledDeviations(StreamJob):
     The means are taken from the stored claims once, at the first start.
     """
 
+    keeps_state = True
+
     def __init__(self, output: OutputFolder, claims: DataFrame):
         super().__init__(output)
         self.means = output.table("usual_bills", lambda: USUAL_BILL.summary(claims))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         bills = stream.select("message_id", "claim_id", *USUAL_BILL.keys, USUAL_BILL.value)
-        return bills.dropDuplicates(["message_id"])
+        return without_repeats(bills, "message_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         compared = lookup(batch, self.means, USUAL_BILL.keys).select(

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import scratch_scope
+from claimsift.sources.scratch import materialize, scratch_scope
 
 # Nothing is dropped for being late, so no watermark ever expires state. It has to live on disk.
 _STATE_DEFAULTS = {
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,6 +29,9 @@ class StreamJob(ABC):
     started again on the same folder neither loses nor doubles rows.
     """
 
+    # Whether ``prepare`` uses an operator for which Spark keeps state.
+    keeps_state: ClassVar[bool] = False
+
     def __init__(self, output: OutputFolder):
         self.output = output
 
@@ -62,15 +67,10 @@ class StreamJob(ABC):
         return self.output.read(table).drop("batch")
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only as the batch is read, so it is read in full exactly once,
-        # also if all writes turn out to be done already.
-        batch.persist()
-        try:
-            batch.count()
-            with scratch_scope():
-                self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with scratch_scope():
+            # Spark commits its state as the batch is read, so that has to happen in full and
+            # exactly once, even if all writes turn out to be done already.
+            self.apply(materialize(batch) if self.keeps_state else batch, batch_id)
 
 
 @contextmanager

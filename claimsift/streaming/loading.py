@@ -11,6 +11,7 @@ from claimsift.sources.files import Location
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.job import StreamJob
+from claimsift.streaming.repeats import without_repeats
 
 # Lines read from files are numbered within their micro-batch, from its number times this.
 _LINE_IDS_PER_BATCH = 10**11
@@ -49,12 +50,14 @@ def _tally(batch: DataFrame, loaded: LoadedLines) -> DataFrame:
 class CurrentClaims(StreamJob):
     """Keeps each claim's latest version from the feed, and how many versions it has had."""
 
+    keeps_state = True
+
     def __init__(self, output: OutputFolder):
         super().__init__(output)
         self.table = VersionedTable(output / "current_claims", ["claim_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["message_id"])
+        return without_repeats(stream, "message_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.commit(batch_id, lambda: self._merge(batch))

@@ -11,6 +11,7 @@ from claimsift.operators.review import LIST_LENGTH
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.job import StreamJob
+from claimsift.streaming.repeats import without_repeats
 
 _MONTH = "scored_month"
 
@@ -21,14 +22,16 @@ class MonthlyConfusion(StreamJob):
     Either side of a claim may come first, however far apart.
     """
 
+    keeps_state = True
+
     def __init__(self, output: OutputFolder, audits: DataFrame):
         super().__init__(output)
         self.verdicts = evaluation.decided(audits).select("claim_id", "verdict")
         self.table = VersionedTable(output / "confusion_counts", [_MONTH])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scores = stream.where(F.col("score").isNotNull()).dropDuplicates(["claim_id"])
-        return _by_month(scores).join(self.verdicts, "claim_id")
+        scores = _by_month(stream.where(F.col("score").isNotNull()))
+        return without_repeats(scores, "claim_id").join(self.verdicts, "claim_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.commit(batch_id, lambda: self._totals(batch))

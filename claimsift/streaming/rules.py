@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.rules import DEFAULT_RULES, RuleSettings
+from claimsift.functions.rules import DEFAULT_RULES, RULE_FIELDS, RuleSettings
 from claimsift.operators import labelling
 from claimsift.schema import LABEL, RULE_FLAGS
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.job import StreamJob
+from claimsift.streaming.repeats import thin_repeats, without_repeats
 
 
 class RuleAlerts(StreamJob):
@@ -17,6 +18,8 @@ class RuleAlerts(StreamJob):
     The suspicious providers are found among the stored claims once, at the first start.
     """
 
+    keeps_state = True
+
     def __init__(
         self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES
     ):
@@ -27,8 +30,7 @@ class RuleAlerts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = ("provider_id", "reason_code", "billed_amount", "allowed_amount", "paid_amount")
-        return stream.select("message_id", "claim_id", *judged).dropDuplicates(["message_id"])
+        return without_repeats(stream.select("message_id", "claim_id", *RULE_FIELDS), "message_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         labelled = labelling.label_claims(batch, self.rules, self.providers)
@@ -45,6 +47,8 @@ class SuspiciousProviders(StreamJob):
     The high-cost procedures are found among the stored claims once, at the first start.
     """
 
+    keeps_state = True
+
     def __init__(
         self, output: OutputFolder, claims: DataFrame, rules: RuleSettings = DEFAULT_RULES
     ):
@@ -57,7 +61,8 @@ class SuspiciousProviders(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         billed = stream.join(self.procedures, "procedure_code", "left_semi")
-        return billed.select("provider_id", "claim_id").dropna().dropDuplicates()
+        messages = billed.select("message_id", "provider_id", "claim_id").dropna()
+        return thin_repeats(messages, "message_id").drop("message_id").dropDuplicates()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.commit(batch_id, lambda: self._changes(batch))
