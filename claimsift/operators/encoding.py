@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -75,7 +76,7 @@ class Moments(NamedTuple):
 
 @dataclass(frozen=True)
 class Scaler:
-    """Brings numeric columns to mean 0 and standard deviation 1. Nulls stay null."""
+    """Brings numeric columns to mean 0 and standard deviation 1. NaN and infinity count as null."""
 
     moments: Mapping[str, Moments]
 
@@ -87,14 +88,19 @@ class Scaler:
     def scaled(self, name: str) -> Column:
         """The column in standard units. One that was constant is only shifted."""
         mean, std = self.moments[name]
-        return snap_to_zero((F.col(name).cast("double") - F.lit(mean)) / (std or 1.0), 1e-12)
+        return snap_to_zero((_finite(name) - F.lit(mean)) / (std or 1.0), 1e-12)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: self.scaled(name) for name in self.moments})
 
 
-def _moments(name: str) -> Column:
+def _finite(name: str) -> Column:
     value = F.col(name).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def _moments(name: str) -> Column:
+    value = _finite(name)
     # Summing a constant leaves rounding errors, which must not pass for a spread.
     constant = F.array(F.min(value), F.lit(0.0))
     varying = F.array(F.avg(value), F.stddev_pop(value))

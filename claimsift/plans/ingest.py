@@ -11,6 +11,7 @@ from claimsift.schema import CLAIM_COLUMNS, LINE_SCHEMA, ClaimColumn
 from claimsift.sources.deliveries import read_deliveries
 from claimsift.sources.files import Location
 from claimsift.sources.outputs import OutputFolder
+from claimsift.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,7 @@ class LoadedLines:
         return stored.where(F.col("table") == table)
 
 
+@scratch_scope()
 def ingest_claims(
     input_path: str, output: OutputFolder, keep_extra_columns: bool = False
 ) -> LoadedLines:

@@ -11,7 +11,7 @@ from claimsift.operators import labelling, revisions
 from claimsift.operators.skew import lookup, narrow_to
 from claimsift.schema import LABEL
 from claimsift.sources.outputs import OutputFolder
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import materialize, scratch_scope
 from claimsift.sources.versioned import VersionedTable
 
 
@@ -59,9 +59,12 @@ class ClaimStore:
             "claim_id", "old_is_fraud", F.col(LABEL).alias("new_is_fraud"), "in_feed"
         )
 
+    @scratch_scope()
     def _follow(self, table: VersionedTable, changes: Callable[[int], DataFrame]) -> None:
-        for version in sorted({*self.claims.versions()} - {*table.versions()}):
-            table.commit(version, partial(changes, version))
+        reached = max(table.versions(), default=-1)
+        for version in self.claims.versions():
+            if version > reached:
+                table.commit(version, partial(changes, version))
 
     def _suspicious_providers(self, version: int) -> DataFrame:
         return self.folder.table(

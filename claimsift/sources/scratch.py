@@ -51,7 +51,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so a long stream does not pile them up."""
+    """Remove the scratch folders made in a block or function. Its result must not use them."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:
@@ -62,6 +62,12 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, keeping their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and read them back from a scratch table.
 

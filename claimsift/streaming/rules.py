@@ -72,6 +72,7 @@ class SuspiciousProviders(StreamJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The providers with new claims, and those whom the moving cutoff has passed."""
+        # New claims void a provider's standing mark, so that its row is written in any case.
         counts = batch.select(
             "provider_id", F.lit(1).alias("n_high_cost"), F.lit(-1).alias("standing_mark")
         )

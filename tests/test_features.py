@@ -1,5 +1,6 @@
 """Engineered features, scaling and encoding, on rows whose results are worked out by hand."""
 
+import math
 from datetime import date
 
 import pytest
@@ -86,14 +87,14 @@ def test_amount_features_with_zeros_and_gaps(spark):
 
 
 def test_scaling_uses_the_population_deviation_and_spares_constants(spark):
-    rows = [(1, 1, 0.1, None), (2, 2, 0.1, None), (3, 3, 0.1, None), (4, None, 0.1, None)]
+    rows = [(1, 1, 0.1, None), (2, 2, 0.1, None), (3, 3, 0.1, None), (4, None, math.nan, None)]
     table = frame(spark, rows, "id int, x int, constant double, empty double")
     scaled = Scaler.fit(table, ["x", "constant", "empty"]).transform(table)
     assert by_key(scaled, "id", "x", "constant", "empty") == {
         1: (pytest.approx(-1.224745), 0, None),
         2: (0, 0, None),
         3: (pytest.approx(1.224745), 0, None),
-        4: (None, 0, None),
+        4: (None, None, None),
     }
 
 
