@@ -1,6 +1,7 @@
 """The command line: ``python -m claimsift COMMAND``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -10,12 +11,13 @@ from claimsift.errors import ClaimsiftError
 from claimsift.plans.detection import DetectionSettings, detect_fraud, train_detector
 from claimsift.plans.ingest import ingest_claims
 from claimsift.plans.maintenance import ClaimStore
-from claimsift.plans.scoring import FraudScorer, score_new_claims
+from claimsift.plans.scoring import FraudScorer, score_new_claims, train_verdict_model
 from claimsift.plans.tuning import FULL_GRID, QUICK_GRID
 from claimsift.queries.catalog import named_queries
 from claimsift.schema import PROBABILITY
 from claimsift.session import build_session
 from claimsift.sources.deliveries import stream_deliveries
+from claimsift.sources.files import Location
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import AUDITS, CLAIMS, FEED, SCORES
 from claimsift.streaming import history, loading, monitoring, rules, scoring
@@ -29,6 +31,7 @@ _STREAM_JOBS = (
     "provider-volumes",
     "patient-history",
     "billed-deviations",
+    "message-scores",
     "live-scoring",
     "monthly-confusion",
     "review-queue",
@@ -47,6 +50,8 @@ _RUN_REPORT = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("claimsift").setLevel(logging.INFO)
     try:
         arguments.run(build_session(), arguments)
     except ClaimsiftError as error:
@@ -72,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     detect = add("detect", _detect, input=csv, output=output)
     ingest = add("ingest", _ingest, input=csv, output=output)
     train = add("train", _train, data=data, output=output)
+    add("train-verdicts", _train_verdicts, data=data, output=output)
     add("score", _score, model="output folder of detect or train", data=data, output=output)
     add("merge", _merge, data=data, store="folder of the maintained tables")
     stream = add("stream", _stream, job=", ".join(_STREAM_JOBS), data=data, output=output)
@@ -84,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (detect, train):
         command.add_argument("--quick", action="store_true", help="try 4 settings instead of 64")
     stream.add_argument("--interval", help="keep running, as in '1 minute'; else catch up and stop")
-    stream.add_argument("--model", help="for live-scoring: output folder of detect or train")
+    stream.add_argument(
+        "--model", help="output of train-verdicts for message-scores, of detect for live-scoring"
+    )
     query.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     return parser
 
@@ -111,6 +119,11 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _report(output)
 
 
+def _train_verdicts(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Learn the auditors' verdicts from the claims' own numbers, for message-scores."""
+    train_verdict_model(AUDITS.read(spark, arguments.data), OutputFolder(spark, arguments.output))
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Score the claims of the feed with a saved model."""
     scorer = FraudScorer.load(OutputFolder(spark, arguments.model))
@@ -184,11 +197,13 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Str
             job = rules.SuspiciousProviders(output, CLAIMS.read(spark, data))
         case "billed-deviations":
             job = history.BilledDeviations(output, CLAIMS.read(spark, data))
-        case "live-scoring" if arguments.model:
+        case "message-scores" | "live-scoring" if not arguments.model:
+            raise ClaimsiftError(f"{arguments.job} needs --model.")
+        case "message-scores":
+            job = scoring.MessageScores(output, Location(spark, arguments.model) / "model")
+        case "live-scoring":
             trained = OutputFolder(spark, arguments.model)
             job = scoring.LiveScoring(output, CLAIMS.read(spark, data), trained)
-        case "live-scoring":
-            raise ClaimsiftError("live-scoring needs --model.")
         case unknown:
             raise ClaimsiftError(f"No job '{unknown}'. There are: {', '.join(_STREAM_JOBS)}.")
     return job, FEED.stream(spark, data)

@@ -80,8 +80,9 @@ def threshold_backtest(
 ) -> DataFrame:
     """For each period, tune the threshold on all earlier ones and measure it on the period itself.
 
-    ``period`` names a column of calendar periods. Those with no earlier fraud get no row. The
-    thresholds are exact: bins only spare each period the scores that cannot be its best.
+    ``period`` names a text column of calendar periods, such as ``2024-03``. Those with no earlier
+    fraud get no row. The thresholds are exact: bins only spare each period the scores that cannot
+    be its best.
     """
     counts = materialize(curves.count_by_score(scored, label, score, [period]))
     tuned = (
@@ -102,29 +103,40 @@ def threshold_backtest(
 def _earlier_counts(counts: DataFrame, period: str) -> DataFrame:
     """Per period, the counts of all before it: by score where its best may lie, else by bin."""
     counts = counts.withColumn("bin", _bin_of("threshold", _BACKTEST_BINS))
-    sums = [F.sum(name).alias(name) for name in _COUNTS]
-    span = [F.min("threshold").alias("threshold"), F.max("highest").alias("highest")]
-    by_bin = counts.withColumn("highest", F.col("threshold")).groupBy(period, "bin")
-    bins = inline_if_few(by_bin.agg(*span, *sums))
-
-    periods = F.array(*(F.lit(row[0]) for row in bins.select(period).distinct().collect()))
-    periods = periods.cast(f"array<{counts.schema[period].dataType.simpleString()}>")
-    later = F.explode(F.filter(periods, lambda other: other > F.col(period)))
-    earlier_bins = bins.withColumn(period, later).groupBy(period, "bin").agg(*span, *sums)
+    curve = _binned_curve(_earlier_bins(counts, period), [period])
 
     # The F1 for tuning lies within its epsilon of the plain one.
     to_beat = F.max(_f1(F.col("fp"))).over(Window.partitionBy(period)) - F1_EPSILON
     promising = _is_mixed() & (F.col("n_fraud") > 0) & (_f1_ceiling() >= to_beat)
-    judged = inline_if_few(_binned_curve(earlier_bins, [period]).withColumn("promising", promising))
+    bins = inline_if_few(curve.withColumn("promising", promising))
 
-    askers = judged.where("promising").groupBy("bin").agg(F.collect_list(period).alias("askers"))
+    wanted = bins.where("promising").groupBy("bin").agg(F.collect_list(period).alias("wanted_by"))
     single_scores = (
-        lookup(counts, askers, ["bin"], "inner")
-        .withColumn(period, F.explode(F.filter("askers", lambda other: other > F.col(period))))
+        lookup(counts, wanted, ["bin"], "inner")
+        .withColumn(period, _each_after(period, F.col("wanted_by")))
         .groupBy(period, "threshold")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    return single_scores.union(judged.where(~F.col("promising")).select(*single_scores.columns))
+    return single_scores.union(bins.where(~F.col("promising")).select(*single_scores.columns))
+
+
+def _earlier_bins(counts: DataFrame, period: str) -> DataFrame:
+    """Per period, the histogram of all periods before it."""
+    merged = [
+        F.min("threshold").alias("threshold"),
+        F.max("highest").alias("highest"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    ]
+    single_scores = counts.withColumn("highest", F.col("threshold"))
+    own_bins = inline_if_few(single_scores.groupBy(period, "bin").agg(*merged))
+    periods = F.lit(own_bins.agg(F.collect_set(period)).first()[0]).cast("array<string>")
+    handed_on = own_bins.withColumn(period, _each_after(period, periods))
+    return handed_on.groupBy(period, "bin").agg(*merged)
+
+
+def _each_after(period: str, periods: Column) -> Column:
+    """Generator: those of ``periods`` that come after the row's own."""
+    return F.explode(F.filter(periods, lambda other: other > F.col(period)))
 
 
 def _bin_of(score: str, n_bins: int) -> Column:

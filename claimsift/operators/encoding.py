@@ -13,10 +13,10 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from claimsift.errors import InvalidDataError
 from claimsift.functions.basic import flag, snap_to_zero
-from claimsift.operators.features import INTERMEDIATE_VALUES
+from claimsift.operators.features import INTERMEDIATE_VALUES, RATIO_FEATURES
 from claimsift.operators.ordering import running_totals
 from claimsift.operators.skew import lookup
-from claimsift.schema import LABEL, RULE_FLAGS, SERVICE_DATE
+from claimsift.schema import LABEL, NUMERIC_FIELDS, RULE_FLAGS, SERVICE_DATE
 from claimsift.sources.files import Location
 from claimsift.sources.scratch import inline_if_few, local_frame
 
@@ -196,6 +196,11 @@ class FeatureLayout:
         return [*self.numeric, *(name for names in self.indicators.values() for name in names)]
 
 
+# Layouts for models that see only the claim itself, unscaled.
+NUMBERS = FeatureLayout.of_numbers(NUMERIC_FIELDS)
+NUMBERS_AND_RATIOS = FeatureLayout.of_numbers([*NUMERIC_FIELDS, *RATIO_FEATURES])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """All the fitted state between claims with features and a model's input."""
@@ -230,6 +235,9 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Scale the numeric columns in place and add the encoded text columns."""
+        lacking = sorted({*self.scaler.moments, *self.text_columns} - {*rows.columns})
+        if lacking:
+            raise InvalidDataError(f"The claims lack columns that were fitted on: {lacking}.")
         return encode_levels(self.scaler.transform(rows), self.levels, self.text_columns)
 
     def feature_names(self) -> DataFrame:

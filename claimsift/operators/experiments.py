@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def learning_curve(
     stages = model.find_leaves(vectorize(split.rows, layout)).select(
         "subset",
         label,
-        F.posexplode(_partial_sums(model.tree_log_odds())).alias("n_trees", "log_odds"),
+        F.posexplode(_partial_sums(model.tree_log_odds())).alias("tree", "log_odds"),
     )
 
     wrongness = F.col("log_odds") * (1 - 2 * F.col(label))
@@ -69,8 +70,7 @@ def learning_curve(
     weights = [F.when(side, split.train_sizes.weights(label)) for side in (in_train, in_test)]
     on_test = Confusion.counting(F.when(in_test, F.col(label)), flag(F.col("log_odds") > 0))
     measured = sorted(
-        stages.where(F.col("n_trees") > 0)
-        .groupBy("n_trees")
+        stages.groupBy(F.col("tree") + 1)
         .agg(*(F.sum(weight * loss) / F.sum(weight) for weight in weights), on_test.f1)
         .toDF("n_trees", "train_loss", "test_loss", "test_f1")
         .collect()
@@ -119,12 +119,14 @@ def compare_imbalance_handling(
 
 
 def _partial_sums(values: Column) -> Column:
-    """The sums of the first 0, 1, 2 and more entries of an array."""
-    return F.aggregate(
-        values,
-        F.array(F.lit(0.0)),
-        lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
-    )
+    """The running sums along arrays of equal length; built-in functions need quadratic time."""
+
+    @F.arrow_udf("array<double>")
+    def running(arrays: pa.Array) -> pa.Array:
+        sums = arrays.flatten().to_numpy().reshape(len(arrays), -1).cumsum(axis=1)
+        return pa.ListArray.from_arrays(arrays.offsets, sums.ravel())
+
+    return running(values)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.features import amount_ratios
 from claimsift.operators import evaluation
-from claimsift.operators.encoding import FeatureLayout
-from claimsift.operators.features import RATIO_FEATURES
 from claimsift.schema import NUMERIC_FIELDS
 from claimsift.sources.tables import AUDITS, SCORES
 
-NUMBERS = FeatureLayout.of_numbers(NUMERIC_FIELDS)
-NUMBERS_AND_RATIOS = FeatureLayout.of_numbers([*NUMERIC_FIELDS, *RATIO_FEATURES])
-
 
 def decided_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audited claims with a verdict of fraud or no fraud."""

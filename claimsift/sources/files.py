@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from claimsift.errors import MissingInputError, OutputConflictError
 
+_log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -77,6 +80,7 @@ class Location:
                 raise OutputConflictError(f"Another run has written '{self.path}' meanwhile.")
         finally:
             self._file_system.delete(staging._hadoop_path, True)
+        _log.info("Stored %s", self.path)
 
 
 class TemporaryFolder(Location):

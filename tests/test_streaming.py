@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimsift.functions.features import amount_ratios
-from claimsift.operators.boosting import BoostingParams, train_classifier
+from claimsift.operators.boosting import BoostingParams, FraudModel
+from claimsift.plans.scoring import train_verdict_model
 from claimsift.queries import streams_sql
-from claimsift.queries.inputs import NUMBERS_AND_RATIOS, audited_numbers
 from claimsift.sources.deliveries import stream_deliveries
 from claimsift.sources.tables import AUDITS, CLAIMS, CSV_LINES, FEED, SCORES
 from claimsift.streaming import history, loading, monitoring, rules, scoring
@@ -100,12 +100,10 @@ def test_scores_and_verdicts_meet_whichever_comes_first(
 
 
 def test_streamed_scores_equal_those_of_a_batch(spark, stream_in_parts, awkward_data, output):
-    audits = audited_numbers(spark, awkward_data)
-    model = train_classifier(audits, NUMBERS_AND_RATIOS, "verdict", BoostingParams(n_trees=2))
-    saved = output.stage("model", model.save)
+    saved = train_verdict_model(AUDITS.read(spark, awkward_data), output, BoostingParams(n_trees=2))
     streamed = stream_in_parts(lambda: scoring.MessageScores(output, saved), FEED).result()
     messages = FEED.read(spark, awkward_data).distinct().withColumns(amount_ratios())
-    assert_same_rows(streamed, model.score(messages).select(*streamed.columns))
+    assert_same_rows(streamed, FraudModel.load(saved).score(messages).select(*streamed.columns))
 
 
 def test_csv_files_are_loaded_as_they_land(spark, awkward_data, output, tmp_path):
