@@ -65,6 +65,12 @@ def validate_lines(lines: DataFrame, columns: Columns = CLAIM_COLUMNS) -> DataFr
     return typed.select(*LINE_FIELDS, *names, reason.alias("reject_reason"))
 
 
+def rejected_lines(lines: DataFrame, columns: Columns = CLAIM_COLUMNS) -> DataFrame:
+    """The data lines that cannot be loaded, as they were delivered, with ``reject_reason``."""
+    judged = validate_lines(lines, columns).select(*LINE_FIELDS, "reject_reason")
+    return judged.where(F.col("reject_reason").isNotNull())
+
+
 def parse_service_dates(lines: DataFrame, strict: bool = False) -> DataFrame:
     """The service date of each line that fits its header: text, status and parsed day.
 
@@ -114,8 +120,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(F.col("n_decimal") + F.col("n_missing") > 0, "double")
         .otherwise("bigint")
     )
-    per_column = fields.withColumn("kind", kind).groupBy("column_name").agg(*counts)
-    return per_column.withColumn("inferred_type", inferred)
+    # The headers add the names that no usable line has a field for.
+    named = _headers(lines).select(F.explode("names"), F.lit(None))
+    kinds = fields.select("column_name", kind.alias("kind")).union(named)
+    return kinds.groupBy("column_name").agg(*counts).withColumn("inferred_type", inferred)
 
 
 def discover_columns(lines: DataFrame, known: Columns = CLAIM_COLUMNS) -> tuple[ClaimColumn, ...]:

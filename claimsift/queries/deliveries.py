@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators import validation
-from claimsift.plans.ingest import LoadedLines, ingest_claims
+from claimsift.plans.ingest import ingest_claims
 from claimsift.schema import CLAIM_FIELDS
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import CSV_LINES
@@ -11,12 +11,14 @@ from claimsift.sources.tables import CSV_LINES
 
 def ingest_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries and return the accepted lines as typed claims."""
-    return _load(spark, data_dir).claims().select("line_id", *CLAIM_FIELDS)
+    loaded = ingest_claims(CSV_LINES.locate(spark, data_dir).path, OutputFolder.temporary(spark))
+    return loaded.claims().select("line_id", *CLAIM_FIELDS)
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries and return the lines set aside, for their senders to repair."""
-    return _load(spark, data_dir).quarantine()
+    """Store and return the lines that cannot be loaded, for their senders to repair."""
+    rejected = validation.rejected_lines(CSV_LINES.read(spark, data_dir))
+    return OutputFolder.temporary(spark).table("quarantine", lambda: rejected)
 
 
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,3 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_service_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered service date as a day, or as missing or invalid."""
     return validation.parse_service_dates(CSV_LINES.read(spark, data_dir))
-
-
-def _load(spark: SparkSession, data_dir: str) -> LoadedLines:
-    return ingest_claims(CSV_LINES.locate(spark, data_dir).path, OutputFolder.temporary(spark))

@@ -82,13 +82,14 @@ WITH {_LINES}, cells AS (
     FROM data_lines WHERE len(fields) = len(names)
 )
 SELECT column_name,
-    count(*) - count(cell) AS n_missing,
+    count(cells.column_name) - count(cell) AS n_missing,
     count(*) FILTER (cell SIMILAR TO '-?\d+') AS n_whole,
     count(*) FILTER (cell SIMILAR TO '-?\d+\.\d+') AS n_decimal,
     count(cell) - n_whole - n_decimal AS n_text,
     CASE WHEN n_text > 0 THEN 'string' WHEN n_decimal + n_missing > 0 THEN 'double'
         ELSE 'bigint' END AS inferred_type
-FROM cells GROUP BY column_name
+FROM (SELECT DISTINCT unnest(names) AS column_name FROM headers)
+LEFT JOIN cells USING (column_name) GROUP BY column_name
 """
 
 PARSE_SERVICE_DATE = f"""

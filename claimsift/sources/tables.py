@@ -17,6 +17,7 @@ class Table:
 
     name: str
     schema: str
+    max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
 
     def locate(self, spark: SparkSession, data_dir: str) -> Location:
         location = Location(spark, f"{data_dir}/{self.name}.parquet")
@@ -34,13 +35,16 @@ class Table:
         """The table's rows as a stream, which also picks up files that are added later."""
         self.locate(spark, data_dir)
         reader = spark.readStream.schema(self.schema)
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        if self.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 
 CLAIMS = Table("claims", schema.CLAIM_SCHEMA)
-CSV_LINES = Table("claim_csv", schema.LINE_SCHEMA)
 FEED = Table("claim_feed", schema.FEED_SCHEMA)
 AUDITS = Table("audited_claims", schema.AUDIT_SCHEMA)
 SCORES = Table("screening_scores", schema.SCORE_SCHEMA)
+
+# The lines of one CSV file may lie in several Parquet files, which must not be taken apart.
+CSV_LINES = Table("claim_csv", schema.LINE_SCHEMA, max_bytes_per_batch=None)

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from claimsift.schema import CLAIM_COLUMNS
+from claimsift.schema import CLAIM_COLUMNS, ClaimColumn
 from claimsift.sources import tables
 
 _CODES = [f"{number:03}" for number in range(26)] + ["007 ", "9", "10", "x", "X", ""]
@@ -32,6 +32,7 @@ _REASONS = [
     "",
     *[None] * 20,
 ]
+_UNKNOWN_COLUMN = ClaimColumn("Note, internal", "note", "string")
 _BROKEN_FIELDS = {
     "claim_id": ["", "NULL"],
     "date_of_service": ["2023-02-29", "13/1/2024", "1/2/24", "2024-1-5", " 2024-01-05", "N/A"],
@@ -119,7 +120,7 @@ def _csv_lines(dice):
         "quoted and reversed.csv": (CLAIM_COLUMNS[::-1], csv.QUOTE_ALL, 60),
         "required_only.csv": (CLAIM_COLUMNS[:13], csv.QUOTE_MINIMAL, 20),
         "no_date.csv": (CLAIM_COLUMNS[:3] + CLAIM_COLUMNS[4:], csv.QUOTE_MINIMAL, 5),
-        "header_only.csv": (CLAIM_COLUMNS, csv.QUOTE_MINIMAL, 0),
+        "header_only.csv": ((*CLAIM_COLUMNS, _UNKNOWN_COLUMN), csv.QUOTE_MINIMAL, 0),
     }
     lines = []
     for file_name, (columns, quoting, n_lines) in layouts.items():

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from claimsift.operators.skew import HEAVY_KEY_SETTING
@@ -143,6 +144,14 @@ def pairwise_roc_area(labels, scores):
     return wins / (len(fraud) * len(clean))
 
 
+def distances_between(points, n_levels=0):
+    """Distances between all points, with their levels written out as indicators."""
+    n_numeric = points.shape[1] - n_levels
+    blocks = [levels[:, None] == np.setdiff1d(levels, [0]) for levels in points[:, n_numeric:].T]
+    wide = np.hstack([points[:, :n_numeric], *blocks])
+    return np.array([np.linalg.norm(wide - point, axis=1) for point in wide])
+
+
 def _sorted_rows(table):
     def order(row):
         exact = [repr(value) for value in row if not isinstance(value, float)]
