@@ -31,6 +31,11 @@ def procedure_costs(claims: DataFrame) -> DataFrame:
     )
 
 
+def distinct_procedures(claims: DataFrame) -> DataFrame:
+    """One row: ``n_distinct_codes``, in which the missing code counts as one."""
+    return claims.select("procedure_code").distinct().agg(F.count("*").alias("n_distinct_codes"))
+
+
 def ranked_procedures(claims: DataFrame) -> DataFrame:
     """The codes that have a mean bill, with ``cost_rank`` 1 for the dearest.
 

@@ -40,6 +40,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
+    # Ids run without gaps inside a slice, so one shift per slice turns them into row numbers.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
     shifts = [(slice_no, start - first) for (slice_no, first, _), start in zip(slices, starts)]

@@ -14,7 +14,7 @@ from claimsift.operators.history import PROVIDER_COUNT, USUAL_BILL, add_group_fe
 from claimsift.operators.ordering import top_per_group
 from claimsift.operators.skew import lookup
 from claimsift.schema import LABEL, RULE_FLAGS, SERVICE_DATE
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import inline_if_few, materialize
 
 
 def rule_overlap(labelled: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def provider_risk_summary(labelled: DataFrame) -> DataFrame:
 
 def monthly_fraud_rate(labelled: DataFrame) -> DataFrame:
     """The share of fraud in each month of service, beside that of the calendar month before."""
-    months = (
+    months = inline_if_few(
         labelled.groupBy(F.trunc(SERVICE_DATE, "month").alias("month"))
         .agg(F.count("*").alias("n_claims"), F.sum(LABEL).alias("n_fraud"))
         .withColumn("fraud_pct", percentage(F.col("n_fraud"), F.col("n_claims")))

@@ -49,6 +49,11 @@ def procedure_mean_billed(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.procedure_costs(claims.where(F.col("procedure_code").isNotNull()))
 
 
+def distinct_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact number of procedure codes. With fewer than ten, the provider rule cannot fire."""
+    return labelling.distinct_procedures(CLAIMS.read(spark, data_dir))
+
+
 def high_cost_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dearest tenth of procedure codes by mean bill."""
     return labelling.high_cost_procedures(CLAIMS.read(spark, data_dir))

@@ -66,6 +66,10 @@ SELECT procedure_code, count(*) AS n_claims, count(billed_amount) AS n_billed,
 FROM claims WHERE procedure_code IS NOT NULL GROUP BY procedure_code
 """
 
+DISTINCT_PROCEDURES = """
+SELECT count(*) AS n_distinct_codes FROM (SELECT DISTINCT procedure_code FROM claims)
+"""
+
 HIGH_COST_PROCEDURES = f"WITH {LABELLING} SELECT * FROM high_cost"
 
 HIGH_COST_CLAIMS = f"""
