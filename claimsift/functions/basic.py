@@ -24,6 +24,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def precise_mean(amount: str) -> Column:
+    """Aggregate: a mean that does not drift over millions of rows, as a plain sum's does.
+
+    The whole parts of the amounts add up exactly, which leaves only small parts to be rounded.
+    """
+    whole = F.rint(amount)
+    return F.try_divide(F.sum(whole) + F.sum(F.col(amount) - whole), F.count(amount))
+
+
 def snap_to_zero(value: Column, tolerance: float) -> Column:
     """Turn the residue that rounding leaves of a true zero into that zero."""
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)

@@ -15,7 +15,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.basic import flag
+from claimsift.functions.basic import flag, precise_mean
 from claimsift.operators.skew import find_heavy_keys, lookup, narrow_to
 from claimsift.schema import SERVICE_DATE
 from claimsift.sources.scratch import materialize
@@ -121,7 +121,7 @@ class GroupMean:
 
     def summary(self, claims: DataFrame) -> DataFrame:
         groups = claims.where(_all_filled(self.keys)).groupBy(*self.keys)
-        return groups.agg(F.avg(self.value).alias(self.name))
+        return groups.agg(precise_mean(self.value).alias(self.name))
 
 
 PATIENT_GAP = DaysSincePrevious("days_since_last_patient_claim", ("patient_id",))

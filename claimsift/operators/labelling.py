@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.basic import as_rows, flag, percentage, record
+from claimsift.functions.basic import as_rows, flag, percentage, precise_mean, record
 from claimsift.functions.rules import (
     DEFAULT_RULES,
     RuleSettings,
@@ -27,7 +27,7 @@ def procedure_costs(claims: DataFrame) -> DataFrame:
     return claims.groupBy("procedure_code").agg(
         F.count("*").alias("n_claims"),
         F.count("billed_amount").alias("n_billed"),
-        F.avg("billed_amount").alias("mean_billed"),
+        precise_mean("billed_amount").alias("mean_billed"),
     )
 
 

@@ -12,7 +12,7 @@ from claimsift.operators.skew import lookup
 from claimsift.schema import LINE_SCHEMA
 from claimsift.sources.files import Location
 from claimsift.sources.scratch import inline_if_few, materialize
-from claimsift.sources.tables import MAX_BYTES_PER_BATCH
+from claimsift.sources.tables import file_stream_reader
 
 _CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 _BLOCK = ["file_name", "block_start"]
@@ -32,8 +32,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of CSV files as they land in ``folder``, each file whole in one micro-batch."""
     location = Location(spark, folder).require("the landing folder")
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return _with_origin(reader.text(location.path, pathGlobFilter=_CSV_FILES))
+    return _with_origin(file_stream_reader(spark).text(location.path, pathGlobFilter=_CSV_FILES))
 
 
 def number_lines(text: DataFrame, id_offset: int = 0) -> DataFrame:

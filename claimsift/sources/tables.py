@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from claimsift import schema
 from claimsift.sources.files import Location
@@ -11,6 +12,16 @@ from claimsift.sources.files import Location
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
 
+def file_stream_reader(
+    spark: SparkSession, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader that takes every file. Spark's own skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader
+
+
 @dataclass(frozen=True)
 class Table:
     """A table stored as ``<name>.parquet``, which may be one file or a folder of files."""
@@ -34,9 +45,7 @@ class Table:
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows as a stream, which also picks up files that are added later."""
         self.locate(spark, data_dir)
-        reader = spark.readStream.schema(self.schema)
-        if self.max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        reader = file_stream_reader(spark, self.max_bytes_per_batch).schema(self.schema)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

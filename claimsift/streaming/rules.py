@@ -9,7 +9,7 @@ from claimsift.schema import LABEL, RULE_FLAGS
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.versioned import VersionedTable
 from claimsift.streaming.job import StreamJob
-from claimsift.streaming.repeats import thin_repeats, without_repeats
+from claimsift.streaming.repeats import without_repeats
 
 
 class RuleAlerts(StreamJob):
@@ -61,8 +61,8 @@ class SuspiciousProviders(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         billed = stream.join(self.procedures, "procedure_code", "left_semi")
-        messages = billed.select("message_id", "provider_id", "claim_id").dropna()
-        return thin_repeats(messages, "message_id").drop("message_id").dropDuplicates()
+        pair = ("provider_id", "claim_id")
+        return without_repeats(billed.select(*pair).dropna(), *pair)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.commit(batch_id, lambda: self._changes(batch))

@@ -7,7 +7,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.operators.features import engineer_features
+from claimsift.operators.features import billed_deviation, engineer_features
+from claimsift.operators.history import USUAL_BILL, add_group_features
 from claimsift.operators.ordering import number_rows, running_totals, top_per_group
 from claimsift.operators.skew import SALT, find_heavy_keys, lookup
 from claimsift.queries import rules
@@ -40,6 +41,14 @@ def test_identical_rows_of_a_dominant_key_are_spread_evenly(spark):
     assert largest.first()[0] <= 60_000
 
 
+def test_a_flat_fee_is_its_own_mean_however_often_it_is_billed(spark):
+    claims = spark.range(0, 10_000_000, numPartitions=2).selectExpr(
+        "'lab' AS provider_id", "'P' AS procedure_code", "9876.1D AS billed_amount"
+    )
+    deviations = add_group_features(claims, [USUAL_BILL]).select(billed_deviation())
+    assert deviations.distinct().collect() == [(0.0,)]
+
+
 def test_a_long_run_of_equal_rows_is_numbered_by_several_tasks(spark, as_if_huge):
     rows = spark.range(0, 900, numPartitions=9).select(F.least("id", F.lit(100)).alias("value"))
     numbered = number_rows(rows, ["value"], "no")

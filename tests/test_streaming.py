@@ -1,5 +1,8 @@
 """Every stream ends with the batch result, though rows come out of order and the job is stopped."""
 
+import os
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,6 +54,9 @@ def stream_in_parts(spark, awkward_data, tmp_path):
                 folder.mkdir(exist_ok=True)
                 chosen = list(range(part, len(rows), N_PARTS))
                 pq.write_table(rows.take(chosen), folder / f"{part}.parquet")
+                # Each file was written a year before the one that was delivered ahead of it.
+                written = datetime(2024 - part, 1, 1).timestamp()
+                os.utime(folder / f"{part}.parquet", (written, written))
 
         return run_with_stops(deliver, new_job, lambda: tables[0].stream(spark, str(tmp_path)))
 
