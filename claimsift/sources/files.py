@@ -30,6 +30,10 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The absolute path with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -58,10 +62,13 @@ class Location:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=2).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Write a new file; an existing one is never replaced."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(bytearray(json.dumps(value, indent=2).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

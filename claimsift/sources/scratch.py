@@ -20,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 INLINE_ROWS_SETTING = "spark.claimsift.maxInlineRows"
 DEFAULT_INLINE_ROWS = 10_000
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -62,6 +64,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as it has ended.
+
+    Otherwise those of a long chain of stored steps pile up until the next garbage collection.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
