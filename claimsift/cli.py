@@ -8,10 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.errors import ClaimsiftError
+from claimsift.functions.csv_fields import MISSING_TOKENS, CsvFormat
 from claimsift.plans.detection import DetectionSettings, detect_fraud, train_detector
-from claimsift.plans.ingest import ingest_claims
+from claimsift.plans.ingest import LoadedLines, ingest_claims, recover_quarantine
 from claimsift.plans.maintenance import ClaimStore
-from claimsift.plans.scoring import FraudScorer, score_new_claims, train_verdict_model
+from claimsift.plans.retraining import retrain_and_backtest
+from claimsift.plans.scoring import (
+    FraudScorer,
+    explain_new_claims,
+    score_new_claims,
+    train_verdict_model,
+)
 from claimsift.plans.tuning import FULL_GRID, QUICK_GRID
 from claimsift.queries.catalog import named_queries
 from claimsift.schema import PROBABILITY
@@ -74,11 +81,15 @@ def _parser() -> argparse.ArgumentParser:
     csv = "folder of delivered CSV files"
     data = "folder of the Parquet tables"
     output = "output folder; name it again to resume after a stop"
+    model = "output folder of detect or train"
     detect = add("detect", _detect, input=csv, output=output)
     ingest = add("ingest", _ingest, input=csv, output=output)
+    recover = add("recover", _recover, output="output folder of ingest")
     train = add("train", _train, data=data, output=output)
     add("train-verdicts", _train_verdicts, data=data, output=output)
-    add("score", _score, model="output folder of detect or train", data=data, output=output)
+    add("backtest", _backtest, data=data, output=output)
+    add("score", _score, model=model, data=data, output=output)
+    add("explain", _explain, model=model, data=data, output=output)
     add("merge", _merge, data=data, store="folder of the maintained tables")
     stream = add("stream", _stream, job=", ".join(_STREAM_JOBS), data=data, output=output)
     query = add("query", _query, name="a function of claimsift.queries", data=data)
@@ -87,6 +98,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--keep-extra-columns", action="store_true", help="also load unknown columns"
         )
+    for command in (detect, ingest, recover, stream):
+        command.add_argument(
+            "--date-format", action="append", default=[], help="also read dates like 'd/M/yyyy'"
+        )
+        command.add_argument(
+            "--missing-token", action="append", default=[], help="also take this text as missing"
+        )
+        command.add_argument(
+            "--keep-time-of-day", action="store_true", help="order claims by time, not by day"
+        )
     for command in (detect, train):
         command.add_argument("--quick", action="store_true", help="try 4 settings instead of 64")
     stream.add_argument("--interval", help="keep running, as in '1 minute'; else catch up and stop")
@@ -99,15 +120,23 @@ def _parser() -> argparse.ArgumentParser:
 
 def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """From CSV files to a tuned model, its evaluation, a threshold and review lists."""
-    settings = _settings(arguments)
-    detect_fraud(spark, arguments.input, arguments.output, settings, arguments.keep_extra_columns)
+    options = _settings(arguments), arguments.keep_extra_columns, _csv_format(arguments)
+    detect_fraud(spark, arguments.input, arguments.output, *options)
     _report(OutputFolder(spark, arguments.output))
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load CSV files into a claims table, and set bad lines aside."""
-    output = OutputFolder(spark, arguments.output)
-    loaded = ingest_claims(arguments.input, output, arguments.keep_extra_columns)
+    options = arguments.keep_extra_columns, _csv_format(arguments)
+    _report_lines(ingest_claims(arguments.input, OutputFolder(spark, arguments.output), *options))
+
+
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Load the quarantined lines that further date formats or missing tokens make readable."""
+    _report_lines(recover_quarantine(OutputFolder(spark, arguments.output), _csv_format(arguments)))
+
+
+def _report_lines(loaded: LoadedLines) -> None:
     print(f"Accepted lines: {loaded.claims().count()}")
     loaded.quarantine().groupBy("reject_reason").count().show()
 
@@ -132,6 +161,21 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     scored.orderBy(PROBABILITY, ascending=False).show()
 
 
+def _explain(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store what each feature adds to the score of each claim of the feed."""
+    scorer = FraudScorer.load(OutputFolder(spark, arguments.model))
+    claims, feed = CLAIMS.read(spark, arguments.data), FEED.read_as_stored(spark, arguments.data)
+    explained = explain_new_claims(scorer, claims, feed, OutputFolder(spark, arguments.output))
+    explained.where("contribution_rank = 1").orderBy(PROBABILITY, ascending=False).show()
+
+
+def _backtest(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Retrain on the auditors' verdicts every half-year, and measure each model on the next."""
+    output = OutputFolder(spark, arguments.output)
+    retrain_and_backtest(AUDITS.read_as_stored(spark, arguments.data), output)
+    output.read("measures").orderBy("period_start").show()
+
+
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge the feed into the stored claims, and refresh labels and provider counts."""
     store = ClaimStore(OutputFolder(spark, arguments.store))
@@ -167,6 +211,11 @@ def _settings(arguments: argparse.Namespace) -> DetectionSettings:
     return DetectionSettings(grid=QUICK_GRID if arguments.quick else FULL_GRID)
 
 
+def _csv_format(arguments: argparse.Namespace) -> CsvFormat:
+    tokens = (*MISSING_TOKENS, *arguments.missing_token)
+    return CsvFormat(tokens, arguments.date_format, arguments.keep_time_of_day)
+
+
 def _report(output: OutputFolder) -> None:
     print("best candidate")
     output.read("candidates").where("is_best = 1").show()
@@ -179,7 +228,7 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Str
     output, data = OutputFolder(spark, arguments.output), arguments.data
     match arguments.job:
         case "csv-ingest":
-            return loading.CsvIngest(output), stream_deliveries(spark, data)
+            return loading.CsvIngest(output, _csv_format(arguments)), stream_deliveries(spark, data)
         case "provider-volumes":
             return history.ProviderVolumes(output), CLAIMS.stream(spark, data)
         case "patient-history":
@@ -204,6 +253,7 @@ def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Str
         case "live-scoring":
             trained = OutputFolder(spark, arguments.model)
             job = scoring.LiveScoring(output, CLAIMS.read(spark, data), trained)
+            return job, FEED.stream(spark, data, as_stored=True)
         case unknown:
             raise ClaimsiftError(f"No job '{unknown}'. There are: {', '.join(_STREAM_JOBS)}.")
     return job, FEED.stream(spark, data)

@@ -1,6 +1,6 @@
 """Small expressions that many operators share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -24,13 +24,14 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def precise_mean(amount: str) -> Column:
-    """Aggregate: a mean that does not drift over millions of rows, as a plain sum's does.
+def precise_mean(amount: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate or window: a mean that does not drift over many rows, as a plain sum's does.
 
     The whole parts of the amounts add up exactly, which leaves only small parts to be rounded.
     """
-    whole = F.rint(amount)
-    return F.try_divide(F.sum(whole) + F.sum(F.col(amount) - whole), F.count(amount))
+    parts = F.sum(F.rint(amount)), F.sum(F.col(amount) - F.rint(amount)), F.count(amount)
+    whole, rest, count = (part.over(window) if window else part for part in parts)
+    return F.try_divide(whole + rest, count)
 
 
 def snap_to_zero(value: Column, tolerance: float) -> Column:

@@ -4,6 +4,10 @@ Spark's CSV reader takes one column order for all files, trims and guesses where
 not tell a line's number. Deliveries need the opposite on each count, hence these expressions.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,30 @@ _MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 # Possessive quantifiers keep the match linear, and off the stack, in remarks of any length.
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a sender writes missing values and service dates.
+
+    ``date_formats`` are Spark datetime patterns without a zone, such as ``d/M/yyyy`` or
+    ``yyyy-MM-dd HH:mm:ss``. They are tried in order after the two usual formats, and must fit the
+    whole field. With ``keep_time_of_day`` the claims get a ``service_time`` beside their date.
+    """
+
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+    date_formats: Sequence[str] = ()
+    keep_time_of_day: bool = False
+
+
+DEFAULT_FORMAT = CsvFormat()
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open. A quote within an unquoted field opens none."""
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
 
 
 def split_fields(line: Column) -> Column:
@@ -35,9 +63,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: Column, missing_tokens: Sequence[str]) -> Column:
     """The text of a field, or null if it stands for a missing value."""
-    spellings = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
+    spellings = [*missing_tokens, *(f'"{token}"' for token in missing_tokens)]
     return F.when(~field.isin(spellings), unquote(field))
 
 
@@ -46,17 +74,40 @@ def header_names(line: Column) -> Column:
     return F.transform(split_fields(line), unquote)
 
 
-def line_values(line: Column) -> Column:
+def line_values(line: Column, missing_tokens: Sequence[str]) -> Column:
     """The values of a data line, with null for the missing ones."""
-    return F.transform(split_fields(line), field_value)
+    return F.transform(split_fields(line), lambda field: field_value(field, missing_tokens))
 
 
-def parse_date(text: Column) -> Column:
-    """The day written as ``yyyy-MM-dd`` or ``M/d/yyyy``; null for any other text."""
+def parse_date(text: Column, formats: Sequence[str] = ()) -> Column:
+    """The day written as ``yyyy-MM-dd``, ``M/d/yyyy`` or one of ``formats``; else null."""
     iso = F.when(text.rlike(_ISO_DATE), text).when(
         text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     )
-    return iso.try_cast("date")
+    return F.coalesce(iso.try_cast("date"), *(_read_as(text, one).cast("date") for one in formats))
+
+
+def parse_time(text: Column, formats: Sequence[str]) -> Column:
+    """As :func:`parse_date`, but with the time of day, which is midnight if none is written."""
+    midnight = parse_date(text).cast("timestamp_ntz")
+    return F.coalesce(midnight, *(_read_as(text, one) for one in formats))
+
+
+def _read_as(text: Column, pattern: str) -> Column:
+    """Parse as UTC, in which no hour is missing, whatever the zone of the session."""
+    fitting = F.when(text.rlike(_shape_of(pattern)), F.concat(text, F.lit("Z")))
+    micros = F.unix_micros(F.try_to_timestamp(fitting, F.lit(f"{pattern}X")))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def _shape_of(pattern: str) -> str:
+    """The digits that a pattern allows. Spark alone takes signs and any number of leading zeros."""
+    shapes = {"yyyy": "(?!0000)[0-9]{4}"}
+    shapes |= {letter: "[0-9]{1,2}" for letter in "MdHhms"}
+    shapes |= {2 * letter: "[0-9]{2}" for letter in "yMdHhms"}
+    runs = (run[0] for run in re.finditer(r"(.)\1*", pattern))
+    parts = (shapes.get(run) or (re.escape(run) if run in " -/.:" else ".*?") for run in runs)
+    return rf"\A{''.join(parts)}\z"
 
 
 def date_status(text: Column, day: Column) -> Column:
@@ -69,10 +120,12 @@ def date_status(text: Column, day: Column) -> Column:
     )
 
 
-def parse_as(text: Column, data_type: str) -> Column:
-    """The text as a ``string``, ``date``, ``int`` or ``double``; null if it is not one."""
+def parse_as(text: Column, data_type: str, date_formats: Sequence[str] = ()) -> Column:
+    """The text as a value of the given Spark type; null if it is not one."""
     if data_type == "string":
         return text
     if data_type == "date":
-        return parse_date(text)
+        return parse_date(text, date_formats)
+    if data_type == "timestamp_ntz":
+        return parse_time(text, date_formats)
     return F.when(text.rlike(PLAIN_NUMBERS[data_type]), text).cast(data_type)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,19 +18,26 @@ from claimsift.functions.basic import flag, snap_to_zero
 from claimsift.operators.features import INTERMEDIATE_VALUES, RATIO_FEATURES
 from claimsift.operators.ordering import running_totals
 from claimsift.operators.skew import lookup
-from claimsift.schema import LABEL, NUMERIC_FIELDS, RULE_FLAGS, SERVICE_DATE
+from claimsift.schema import LABEL, NUMERIC_FIELDS, RULE_FLAGS, SERVICE_DATE, SERVICE_TIME
 from claimsift.sources.files import Location
 from claimsift.sources.scratch import inline_if_few, local_frame
 
 # What identifies a claim or its delivery, and what would give the label away.
-_IDENTIFYING = ("claim_id", "provider_id", "patient_id", SERVICE_DATE)
+_IDENTIFYING = ("claim_id", "provider_id", "patient_id", SERVICE_DATE, SERVICE_TIME)
 _BOOKKEEPING = ("line_id", "file_name", "line_no", "message_id", "received_at", "change_kind")
 _DECISIONS = ("reason_code", "claim_status", "outcome", "follow_up_required", "ar_status")
 _DERIVED = ("verdict", *RULE_FLAGS, *INTERMEDIATE_VALUES)
 NEVER_FEATURES = (*_IDENTIFYING, *_BOOKKEEPING, *_DECISIONS, *_DERIVED)
 
-# A model holds the names of its features, and its trainer one number per feature and row.
-MAX_MODEL_INDICATORS = 100_000
+# Names that the jobs give to columns of their own on the way from a claim to its score.
+_WORKING_NAMES = re.compile(
+    r"indicators|n_unseen|\w+_level|row_no|row_key|subset|fold|is_synthetic|synthetic_no|base_id"
+    r"|neighbor_id|step_share|class_weight|fraud_probability|predicted\w*|threshold|batch|inputs"
+)
+
+# Session setting: a model holds the name of each indicator, and each node a count for it.
+INDICATORS_SETTING = "spark.claimsift.maxModelIndicators"
+DEFAULT_MAX_INDICATORS = 100_000
 
 _LEVEL_SCHEMA = (
     "column_name string, level_value string, n_claims bigint, level_no int, "
@@ -36,6 +45,20 @@ _LEVEL_SCHEMA = (
 )
 
 
+def with_plain_names(rows: DataFrame) -> DataFrame:
+    """Rename the columns whose names need quoting, or clash with those that the jobs use.
+
+    The new name follows from the old one alone, so training and scoring agree on it.
+    """
+
+    def plain(name: str) -> str:
+        if re.fullmatch(r"[a-z][a-z0-9_]*", name) and not _WORKING_NAMES.fullmatch(name):
+            return name
+        return f"extra_{re.sub('[^a-z0-9]+', '_', name.lower())}_{zlib.crc32(name.encode()):08x}"
+
+    return rows.toDF(*map(plain, rows.columns))
+
+
 def column_roles(
     rows: DataFrame, label: str = LABEL, excluded: Sequence[str] = NEVER_FEATURES
 ) -> dict[str, str]:
@@ -233,11 +256,15 @@ class Encoder:
     def output_columns(self) -> list[str]:
         return [*self.scaler.moments, *map(level_column, self.text_columns)]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale the numeric columns in place and add the encoded text columns."""
-        lacking = sorted({*self.scaler.moments, *self.text_columns} - {*rows.columns})
+    def require(self, columns: Sequence[str]) -> None:
+        """Say which of the columns that were fitted on are not among ``columns``, if any."""
+        lacking = sorted({*self.scaler.moments, *self.text_columns} - {*columns})
         if lacking:
             raise InvalidDataError(f"The claims lack columns that were fitted on: {lacking}.")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Scale the numeric columns in place and add the encoded text columns."""
+        self.require(rows.columns)
         return encode_levels(self.scaler.transform(rows), self.levels, self.text_columns)
 
     def feature_names(self) -> DataFrame:
@@ -251,15 +278,13 @@ class Encoder:
 
     def layout(self) -> FeatureLayout:
         """Describe the output for a model."""
-        found = (
-            self.levels.where(F.col("level_no") > 0)
-            .orderBy("indicator_index")
-            .take(MAX_MODEL_INDICATORS + 1)
-        )
-        if len(found) > MAX_MODEL_INDICATORS:
+        settings = self.levels.sparkSession.conf
+        limit = int(settings.get(INDICATORS_SETTING, str(DEFAULT_MAX_INDICATORS)))
+        found = self.levels.where(F.col("level_no") > 0).orderBy("indicator_index").take(limit + 1)
+        if len(found) > limit:
             raise InvalidDataError(
-                f"The text columns {list(self.text_columns)} have over {MAX_MODEL_INDICATORS} "
-                "values, too many for a model. Leave out those that hold ids or free text."
+                f"The text columns {list(self.text_columns)} have over {limit} values. Leave out "
+                f"those that hold ids or free text, or raise {INDICATORS_SETTING}."
             )
         indicators: dict[str, list[str]] = {}
         for level in found:

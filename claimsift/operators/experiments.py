@@ -2,26 +2,24 @@
 
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.basic import flag
 from claimsift.functions.metrics import Confusion
 from claimsift.operators import curves
-from claimsift.operators.boosting import (
-    DEFAULT_PARAMS,
-    BoostingParams,
-    as_examples,
-    concurrently,
-    fit_model,
-    train_classifier,
-    vectorize,
-)
+from claimsift.operators.boosting import DEFAULT_PARAMS, fit_models, train_classifier
 from claimsift.operators.encoding import FeatureLayout, Scaler
+from claimsift.operators.growing import BoostingParams, Examples, Fit
 from claimsift.operators.oversampling import FeatureSpace, oversample
-from claimsift.operators.splitting import N_FOLDS, ROW_NO, stratified_folds, stratified_split
-from claimsift.sources.scratch import local_frame, materialize
+from claimsift.operators.splitting import (
+    N_FOLDS,
+    ROW_NO,
+    ClassSizes,
+    stratified_folds,
+    stratified_split,
+)
+from claimsift.sources.scratch import local_frame
 
 
 def holdout_scores(
@@ -41,12 +39,15 @@ def out_of_fold_scores(
 ) -> DataFrame:
     """Score the rows of each ``fold`` with a model that was trained on the other folds."""
     dealt = stratified_folds(rows, label, n_folds=n_folds)
+    examples, folds = Examples.of(dealt, layout, label, F.col("fold"), n_folds), range(n_folds)
 
-    def score_fold(fold: int) -> DataFrame:
-        model = train_classifier(dealt.where(F.col("fold") != fold), layout, label, params)
-        return model.score(dealt.where(F.col("fold") == fold))
+    def without(held_out: int) -> Fit:
+        others = [examples.sizes[fold] for fold in folds if fold != held_out]
+        weights = ClassSizes(*map(sum, zip(*others))).balancing_weights
+        return Fit(params, [(0, 0) if fold == held_out else weights for fold in folds])
 
-    return _union(concurrently(rows.sparkSession, score_fold, range(n_folds)))
+    models = fit_models(examples, [without(fold) for fold in folds])
+    return _union([models[fold].score(dealt.where(F.col("fold") == fold)) for fold in folds])
 
 
 def learning_curve(
@@ -58,11 +59,8 @@ def learning_curve(
     """
     split = stratified_split(rows, label)
     model = train_classifier(split.train, layout, label, params)
-    stages = model.find_leaves(vectorize(split.rows, layout)).select(
-        "subset",
-        label,
-        F.posexplode(_partial_sums(model.tree_log_odds())).alias("tree", "log_odds"),
-    )
+    staged = F.posexplode(model.staged_log_odds(split.rows)).alias("tree", "log_odds")
+    stages = split.rows.select("subset", label, staged)
 
     wrongness = F.col("log_odds") * (1 - 2 * F.col(label))
     loss = F.greatest(wrongness, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrongness)))
@@ -90,23 +88,26 @@ def compare_imbalance_handling(
     split = stratified_split(rows, label)
     scaler = Scaler.fit(split.train, layout.numeric)
     space = FeatureSpace(layout.numeric, list(layout.indicators), scaler)
-    resampled = materialize(oversample(split.train, label, ROW_NO, space, minority=1))
-    weight = split.train_sizes.positive_weight
+    resampled = oversample(split.train, label, ROW_NO, space, minority=1)
+    examples = Examples.of(resampled, layout, label, F.col("is_synthetic"), n_groups=2)
+    plain, weighted, unused = (1.0, 1.0), split.train_sizes.balancing_weights, (0, 0)
+    # The weights of the real rows, and of the synthetic ones.
     variants = {
-        "none": (split.train, 1.0),
-        "weight": (split.train, weight),
-        "oversample": (resampled, 1.0),
-        "both": (resampled, weight),
+        "none": (plain, unused),
+        "weight": (weighted, unused),
+        "oversample": (plain, plain),
+        "both": (weighted, weighted),
     }
+    fits = [Fit(params, weights) for weights in variants.values()]
+    models = dict(zip(variants, fit_models(examples, fits)))
 
     def measure(name: str) -> DataFrame:
-        train, pos_weight = variants[name]
-        weights = F.when(F.col(label) == 1, pos_weight).otherwise(1.0)
-        model = fit_model(as_examples(train, layout, label, weights), layout, params)
+        (_, pos_weight), synthetic = variants[name]
+        n_train = sum(examples.sizes[0]) + any(synthetic) * sum(examples.sizes[1])
         cells = curves.default_confusion()
-        return curves.score_curve(model.score(split.test), label).agg(
+        return curves.score_curve(models[name].score(split.test), label).agg(
             F.lit(name).alias("variant_name"),
-            F.lit(train.count()).cast("bigint").alias("n_train"),
+            F.lit(n_train).cast("bigint").alias("n_train"),
             cells.total.alias("n_test"),
             F.lit(pos_weight).alias("pos_weight"),
             cells.precision.alias("fraud_precision"),
@@ -115,18 +116,7 @@ def compare_imbalance_handling(
             curves.roc_area().alias("roc_auc"),
         )
 
-    return _union(concurrently(rows.sparkSession, measure, variants))
-
-
-def _partial_sums(values: Column) -> Column:
-    """The running sums along arrays of equal length; built-in functions need quadratic time."""
-
-    @F.arrow_udf("array<double>")
-    def running(arrays: pa.Array) -> pa.Array:
-        sums = arrays.flatten().to_numpy().reshape(len(arrays), -1).cumsum(axis=1)
-        return pa.ListArray.from_arrays(arrays.offsets, sums.ravel())
-
-    return running(values)
+    return _union([measure(name) for name in variants])
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from claimsift.operators.history import (
     USUAL_BILL,
     add_group_features,
     add_group_features_among,
+    time_to_match,
 )
 from claimsift.schema import SERVICE_DATE
 
@@ -58,9 +59,20 @@ def engineer_features(claims: DataFrame, others: DataFrame | None = None) -> Dat
         if others is None:
             enriched = add_group_features(enriched, features, source=claims)
         else:
-            context = others.select(*HISTORY_FIELDS)
+            context = others.select(*HISTORY_FIELDS, *time_to_match(others, claims))
             enriched = add_group_features_among(enriched, context, features, source=claims)
-    completed = enriched.withColumns(
+    return complete_features(enriched).select(*claims.columns, *ENGINEERED_FEATURES)
+
+
+def add_history_features(claims: DataFrame) -> DataFrame:
+    """Add only the three features that look back in time."""
+    of_patients = add_group_features(claims, [PATIENT_GAP, PAIR_COUNT])
+    return add_group_features(of_patients, [PROVIDER_COUNT], source=claims)
+
+
+def complete_features(enriched: DataFrame) -> DataFrame:
+    """Add the features that need nothing beyond the row and its provider's usual bill."""
+    return enriched.withColumns(
         {
             **zero_paid_denial(),
             **eligibility_interaction(),
@@ -68,4 +80,3 @@ def engineer_features(claims: DataFrame, others: DataFrame | None = None) -> Dat
             BILLED_DEVIATION: billed_deviation(),
         }
     )
-    return completed.select(*claims.columns, *ENGINEERED_FEATURES)

@@ -4,10 +4,12 @@ Each feature can be computed in two ways that agree. A window over the claims co
 shared by features with the same leading key, but puts all of a key's claims into one task. A
 summary that is aggregated first and joined back costs more, but holds for a key of any size. So
 ordinary keys get windows, and heavy ones, such as a laboratory or a placeholder id, summaries.
+
+Claims are ordered by their date, or by ``service_time`` in a table that has that column.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import ClassVar, Protocol
@@ -17,15 +19,16 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.basic import flag, precise_mean
 from claimsift.operators.skew import find_heavy_keys, lookup, narrow_to
-from claimsift.schema import SERVICE_DATE
+from claimsift.schema import SERVICE_DATE, SERVICE_TIME
 from claimsift.sources.scratch import materialize
 
 _COPY_TAG = "_copy_tag"
 _IS_WANTED = "_is_wanted"
 _IS_UNCOUNTED = "_is_uncounted"
+_MICROS_PER_DAY = 86_400 * 10**6
 
 # What orders claims of one day, as far as a table has these columns.
-_SAME_DAY_ORDER = ("claim_id", "line_id", _COPY_TAG)
+_SAME_DAY_ORDER = (SERVICE_TIME, "claim_id", "line_id", _COPY_TAG)
 
 
 class GroupFeature(Protocol):
@@ -45,7 +48,7 @@ class GroupFeature(Protocol):
 
 @dataclass(frozen=True)
 class TrailingCount:
-    """The number of claims with the same keys served 1 to ``days`` days earlier; 0 without keys."""
+    """How many claims with the same keys were served earlier by ``days`` at most; 0 without keys."""
 
     name: str
     keys: tuple[str, ...]
@@ -53,11 +56,27 @@ class TrailingCount:
     default: ClassVar[int] = 0
     tells_copies_apart: ClassVar[bool] = False
 
+    def within(self, key: str) -> "TrailingCount":
+        """The same count among the claims that share one more key."""
+        return replace(self, keys=(*self.keys, key))
+
     def over_window(self, claims: DataFrame) -> Column:
-        return F.when(_all_filled(self.keys), self.trailing_sum(_count_of(claims))).otherwise(0)
+        earlier = self.trailing_sum(_count_of(claims), timed=SERVICE_TIME in claims.columns)
+        return F.when(_all_filled(self.keys), earlier).otherwise(0)
 
     def summary(self, claims: DataFrame) -> DataFrame:
-        return self.per_day(claims).drop("n_claims")
+        days = self.per_day(claims).drop("n_claims")
+        if SERVICE_TIME not in claims.columns:
+            return days
+        # In the course of a day its own claims enter the count, and those of the oldest day leave.
+        count, leaves_at = _count_of(claims), F.timestamp_add("DAY", F.lit(self.days), SERVICE_TIME)
+        steps = claims.select(*self.keys, SERVICE_TIME, count.alias("step"))
+        steps = steps.union(claims.select(*self.keys, leaves_at, -count))
+        instants = steps.groupBy(*self.keys, SERVICE_TIME).agg(F.sum("step").alias("step"))
+        day = [*self.keys, SERVICE_DATE]
+        so_far = F.sum("step").over(Window.partitionBy(*day).orderBy(SERVICE_TIME)) - F.col("step")
+        dated = instants.withColumn(SERVICE_DATE, F.col(SERVICE_TIME).cast("date")).join(days, day)
+        return dated.select(*self.keys, SERVICE_TIME, (F.col(self.name) + so_far).alias(self.name))
 
     def per_day(self, claims: DataFrame) -> DataFrame:
         """One row per key and service day, with the day's ``n_claims`` and the feature."""
@@ -65,22 +84,23 @@ class TrailingCount:
         counts = days.agg(F.sum(_count_of(claims)).alias("n_claims"))
         return counts.withColumn(self.name, self.trailing_sum(F.col("n_claims")))
 
-    def trailing_sum(self, count: Column) -> Column:
+    def trailing_sum(self, count: Column, timed: bool = False) -> Column:
         """The sum of ``count`` over the key's rows of the trailing days."""
         # Two growing frames take linear time. A sliding one is summed anew at every step.
-        by_day = Window.partitionBy(*self.keys).orderBy(F.unix_date(SERVICE_DATE))
-        until_yesterday, too_old = (
+        clock = _micros(F.col(SERVICE_TIME)) if timed else F.unix_date(SERVICE_DATE)
+        by_time = Window.partitionBy(*self.keys).orderBy(clock)
+        earlier, too_old = (
             F.coalesce(
-                F.sum(count).over(by_day.rangeBetween(Window.unboundedPreceding, -age)), F.lit(0)
+                F.sum(count).over(by_time.rangeBetween(Window.unboundedPreceding, -age)), F.lit(0)
             )
-            for age in (1, self.days + 1)
+            for age in (1, self.days * (_MICROS_PER_DAY if timed else 1) + 1)
         )
-        return until_yesterday - too_old
+        return earlier - too_old
 
 
 @dataclass(frozen=True)
 class DaysSincePrevious:
-    """Days since the key's previous claim; 0 for its first, and without keys.
+    """Whole days since the key's previous claim; 0 for its first, and without keys.
 
     Of several claims on one day, or several copies of one, only the first has a gap.
     """
@@ -92,17 +112,20 @@ class DaysSincePrevious:
 
     def over_window(self, claims: DataFrame) -> Column:
         in_order = Window.partitionBy(*self.keys).orderBy(SERVICE_DATE, *_same_day_order(claims))
-        gap = F.datediff(SERVICE_DATE, F.lag(SERVICE_DATE).over(in_order))
+        if SERVICE_TIME in claims.columns:
+            gap = F.timestamp_diff("DAY", F.lag(SERVICE_TIME).over(in_order), SERVICE_TIME).cast("int")
+        else:
+            gap = F.datediff(SERVICE_DATE, F.lag(SERVICE_DATE).over(in_order))
         return F.coalesce(F.when(_all_filled(self.keys), gap), F.lit(0))
 
     def summary(self, claims: DataFrame) -> DataFrame:
-        first_of_day = (
-            claims.where(_all_filled(self.keys))
-            .groupBy(*self.keys, SERVICE_DATE)
-            .agg(F.min(F.struct(*_same_day_order(claims))).alias("first"))
-            .select(*self.keys, SERVICE_DATE, "first.*")
-        )
-        return first_of_day.withColumn(self.name, self.over_window(first_of_day))
+        known = SERVICE_TIME if SERVICE_TIME in claims.columns else SERVICE_DATE
+        moment = F.col(known).cast("timestamp_ntz")
+        before = F.lag(F.max(moment)).over(Window.partitionBy(*self.keys).orderBy(SERVICE_DATE))
+        gap = F.timestamp_diff("DAY", before, F.min(moment)).cast("int").alias(self.name)
+        days = claims.where(_all_filled(self.keys)).groupBy(*self.keys, SERVICE_DATE)
+        first_of_day = days.agg(F.min(F.struct(*_same_day_order(claims))).alias("first"), gap)
+        return first_of_day.select(*self.keys, SERVICE_DATE, "first.*", self.name)
 
 
 @dataclass(frozen=True)
@@ -116,7 +139,7 @@ class GroupMean:
     tells_copies_apart: ClassVar[bool] = False
 
     def over_window(self, claims: DataFrame) -> Column:
-        mean = F.avg(self.value).over(Window.partitionBy(*self.keys))
+        mean = precise_mean(self.value, Window.partitionBy(*self.keys))
         return F.when(_all_filled(self.keys), mean)
 
     def summary(self, claims: DataFrame) -> DataFrame:
@@ -142,6 +165,9 @@ def add_group_features(
     """
     source = claims if source is None else source
     heavy = find_heavy_keys(source, features[0].keys)
+    if heavy is not None and source is not claims:
+        # Light and heavy rows part here, and neither side is to compute the rows again.
+        claims = source = materialize(claims)
 
     windowed = claims if heavy is None else heavy.light_rows(claims)
     for feature in features:
@@ -163,13 +189,14 @@ def add_group_features_among(
     others: DataFrame,
     features: Sequence[GroupFeature],
     source: DataFrame | None = None,
+    narrow: bool = True,
 ) -> DataFrame:
     """As :func:`add_group_features`, with ``others`` that count but are not returned.
 
-    If there are few ``claims``, only the others that share a key with them are shuffled.
+    With ``narrow``, only the others that share a key with ``claims`` go through the windows.
     """
     source = claims if source is None else source
-    context = narrow_to(others, source, features[0].keys)
+    context = narrow_to(others, source, features[0].keys) if narrow else others
     together, cheap = (
         rows.withColumn(_IS_WANTED, F.lit(True)).unionByName(context, allowMissingColumns=True)
         for rows in (claims, source)
@@ -182,15 +209,27 @@ def attach_history(
     incoming: DataFrame,
     history: DataFrame,
     counts: Sequence[TrailingCount] = (PAIR_COUNT, PROVIDER_COUNT),
+    narrow: bool = True,
 ) -> DataFrame:
     """Add counts of the claims in ``history`` to ``incoming`` ones, which do not count."""
     enriched = asking = incoming.withColumn(_IS_UNCOUNTED, F.lit(True))
     for count in counts:
-        earlier = history.select(*count.keys, SERVICE_DATE)
-        enriched = add_group_features_among(enriched, earlier, [count], source=asking)
+        earlier = history.select(*count.keys, SERVICE_DATE, *time_to_match(history, incoming))
+        enriched = add_group_features_among(enriched, earlier, [count], asking, narrow)
     return enriched.drop(_IS_UNCOUNTED)
 
 
+def time_to_match(others: DataFrame, claims: DataFrame) -> list[Column]:
+    """The service time of ``others`` if ``claims`` have one; midnight if they have only dates."""
+    known = SERVICE_TIME if SERVICE_TIME in others.columns else SERVICE_DATE
+    moment = F.col(known).cast("timestamp_ntz").alias(SERVICE_TIME)
+    return [moment] if SERVICE_TIME in claims.columns else []
+
+
+def _micros(moment: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+
+
 def _join_summary(claims: DataFrame, feature: GroupFeature, summary: DataFrame) -> DataFrame:
     joined = lookup(claims, summary, [name for name in summary.columns if name != feature.name])
     return joined.withColumn(feature.name, F.coalesce(feature.name, F.lit(feature.default)))

@@ -16,6 +16,9 @@ DEFAULT_HEAVY_KEY_ROWS = 50_000
 # and simply takes the ordinary way to the same result.
 MAX_HEAVY_KEYS = 100_000
 
+# Up to this many keys are named in a filter, with which a scan skips files and pages.
+MAX_PUSHED_KEYS = 1_000
+
 SALT = "_salt"
 _PARTS = "_parts"
 _HITS_PER_PART = 200
@@ -49,10 +52,12 @@ class HeavyKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal each heavy key's rows among its parts.
 
-        The input partition decides, as it separates even identical rows and, unlike a random
-        number, is the same when a lost task is run again.
+        The row's hash spreads rows that lie together, and the input partition identical ones.
+        Unlike a random number, both are the same when a lost task is run again.
         """
-        salt = F.spark_partition_id() % F.col(_PARTS)
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        turn = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+        salt = F.pmod(turn, F.col(_PARTS)).cast("int")
         return self._with_parts(rows).withColumn(SALT, salt).drop(_PARTS)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -115,11 +120,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shed the rows whose keys ``wanted`` lacks, if it is small enough to do so without a shuffle.
+    """The rows whose keys occur in ``wanted``. Null keys match nothing."""
+    wanted = wanted.select(*keys)
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+    return lookup(rows, wanted.distinct(), keys, "left_semi")
+
 
-    Otherwise all rows stay, so the caller must give the same result with and without them.
+def narrow_scan(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """As :func:`narrow_to`, for a table that is stored in the order of ``key``.
+
+    If few keys are wanted, the parts of the table that lack them are not even read.
     """
-    wanted = wanted.select(*keys)
-    if not is_small(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+    found = wanted.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(found) > MAX_PUSHED_KEYS:
+        return narrow_to(rows, wanted, [key])
+    return rows.where(F.col(key).isin([row[0] for row in found]))

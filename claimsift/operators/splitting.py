@@ -41,6 +41,11 @@ class ClassSizes(NamedTuple):
         """The weight at which positives count as much as negatives; ``None`` without any."""
         return self.negatives / self.positives if self.positives else None
 
+    @property
+    def balancing_weights(self) -> tuple[float, float]:
+        """The weights of the labels 0 and 1 under which both classes count alike."""
+        return 1.0, self.positive_weight or 1.0
+
     def weights(self, label: str = LABEL) -> Column:
         """Each row's weight: the positive weight for label 1, and 1 for label 0."""
         return F.when(F.col(label) == 1, F.lit(self.positive_weight)).otherwise(1.0)

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from claimsift.errors import InvalidDataError
 from claimsift.functions import csv_fields
 from claimsift.functions.basic import flag
+from claimsift.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from claimsift.operators.skew import lookup, use_all_cores
-from claimsift.schema import CLAIM_COLUMNS, SERVICE_DATE, ClaimColumn
+from claimsift.schema import CLAIM_COLUMNS, SERVICE_DATE, SERVICE_TIME, ClaimColumn
 
 LINE_FIELDS = ("line_id", "file_name", "line_no", "line_text")
-MAX_EXTRA_COLUMNS = 1_000
+
+# Session setting: more unknown columns than this are taken for files without a header.
+EXTRA_COLUMNS_SETTING = "spark.claimsift.maxExtraColumns"
+DEFAULT_MAX_EXTRA_COLUMNS = 1_000
 
 Columns = Sequence[ClaimColumn]
 
@@ -37,15 +41,18 @@ def check_headers(lines: DataFrame, columns: Columns = CLAIM_COLUMNS) -> DataFra
     )
 
 
-def validate_lines(lines: DataFrame, columns: Columns = CLAIM_COLUMNS) -> DataFrame:
+def validate_lines(
+    lines: DataFrame, columns: Columns = CLAIM_COLUMNS, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> DataFrame:
     """Every data line with its typed claim columns and ``reject_reason``, null if it is sound.
 
     The reason is the first that applies of: missing_column, field_count, missing_id, bad_date
     and bad_number.
     """
-    typed = _split_data_lines(lines, columns).withColumns(
+    formats = csv_format.date_formats
+    typed = _split_data_lines(lines, columns, csv_format).withColumns(
         {
-            column.name: csv_fields.parse_as(_text_of(index), column.data_type)
+            column.name: csv_fields.parse_as(_text_of(index), column.data_type, formats)
             for index, column in enumerate(columns)
         }
     )
@@ -79,7 +86,7 @@ def parse_service_dates(lines: DataFrame, strict: bool = False) -> DataFrame:
     date_column = [column for column in CLAIM_COLUMNS if column.name == SERVICE_DATE]
     text, day = F.col("date_text"), F.col(SERVICE_DATE)
     dates = (
-        _split_data_lines(lines, date_column)
+        _split_data_lines(lines, date_column, DEFAULT_FORMAT)
         .where(_fits_header())
         .withColumn("date_text", _text_of(0))
         .withColumn(SERVICE_DATE, csv_fields.parse_date(text))
@@ -94,13 +101,26 @@ def parse_service_dates(lines: DataFrame, strict: bool = False) -> DataFrame:
     return dates.select("line_id", "date_text", "date_status", SERVICE_DATE)
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def parse_service_times(claims: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Type a ``date_of_service`` that is still text, and add its ``service_time``.
+
+    Text that fits no format raises an error that names a claim with such text.
+    """
+    moment = csv_fields.parse_time(F.col(SERVICE_DATE), date_formats)
+    bad = claims.where(moment.isNull()).select("claim_id", SERVICE_DATE).first()
+    if bad:
+        raise InvalidDataError(f"Claim {bad[0]}: the service date {bad[1]!r} fits no format.")
+    timed = claims.withColumn(SERVICE_TIME, moment)
+    return timed.withColumn(SERVICE_DATE, F.col(SERVICE_TIME).cast("date"))
+
+
+def infer_column_types(lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> DataFrame:
     """Per header name: how many fields are missing, whole, decimal or text, and the type to fit.
 
     As in an untyped read, a missing value turns a column of whole numbers into doubles.
     """
     fields = (
-        _data_lines_beside(_headers(lines), lines)
+        _data_lines_beside(_headers(lines), lines, csv_format)
         .where(F.size("names") == F.size("values"))
         .select(F.inline(F.arrays_zip("names", "values")).alias("column_name", "value"))
     )
@@ -126,21 +146,25 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     return kinds.groupBy("column_name").agg(*counts).withColumn("inferred_type", inferred)
 
 
-def discover_columns(lines: DataFrame, known: Columns = CLAIM_COLUMNS) -> tuple[ClaimColumn, ...]:
+def discover_columns(
+    lines: DataFrame, known: Columns = CLAIM_COLUMNS, csv_format: CsvFormat = DEFAULT_FORMAT
+) -> tuple[ClaimColumn, ...]:
     """The known columns, then the delivery's others as ``extra_<name>`` with a fitting type."""
     others = ~F.col("column_name").isin([column.header for column in known])
-    inferred = infer_column_types(lines).where(others).orderBy("column_name")
+    limit = int(lines.sparkSession.conf.get(EXTRA_COLUMNS_SETTING, str(DEFAULT_MAX_EXTRA_COLUMNS)))
+    inferred = infer_column_types(lines, csv_format).where(others).orderBy("column_name")
     extras = [
         ClaimColumn(
             row.column_name,
             "extra_" + re.sub(r"\W+", "_", row.column_name.lower()).strip("_"),
             "string" if row.inferred_type == "string" else "double",
         )
-        for row in inferred.take(MAX_EXTRA_COLUMNS + 1)
+        for row in inferred.take(limit + 1)
     ]
-    if len(extras) > MAX_EXTRA_COLUMNS:
+    if len(extras) > limit:
         raise InvalidDataError(
-            f"The files have over {MAX_EXTRA_COLUMNS} unknown columns. Do some lack a header?"
+            f"The files have over {limit} unknown columns. Do some lack a header? "
+            f"If not, raise {EXTRA_COLUMNS_SETTING}."
         )
     names = [column.name for column in extras]
     alike = [column.header for column in extras if names.count(column.name) > 1]
@@ -162,7 +186,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
 
 
-def _split_data_lines(lines: DataFrame, columns: Columns) -> DataFrame:
+def _split_data_lines(lines: DataFrame, columns: Columns, csv_format: CsvFormat) -> DataFrame:
     """Data lines with their ``values``, and the ``positions`` of ``columns`` in their file."""
     positions = [F.array_position("names", column.header).cast("int") - 1 for column in columns]
     layouts = _headers(lines).select(
@@ -171,15 +195,15 @@ def _split_data_lines(lines: DataFrame, columns: Columns) -> DataFrame:
         F.array(*positions).alias("positions"),
         (F.size(F.array_except(_required_headers(columns), "names")) == 0).alias("is_usable"),
     )
-    return _data_lines_beside(layouts, lines)
+    return _data_lines_beside(layouts, lines, csv_format)
 
 
-def _data_lines_beside(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _data_lines_beside(files: DataFrame, lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     """Data lines with their ``values``, and the columns of their row in ``files``."""
     data_lines = use_all_cores(lines.where(_is_data_line()))
     # Behind a generator, a line is split once and not again for each filter on its values.
-    values = F.explode(F.array(csv_fields.line_values(F.col("line_text"))))
-    return lookup(data_lines, files, ["file_name"]).withColumn("values", values)
+    values = F.array(csv_fields.line_values(F.col("line_text"), csv_format.missing_tokens))
+    return lookup(data_lines, files, ["file_name"]).withColumn("values", F.explode(values))
 
 
 def _fits_header() -> Column:

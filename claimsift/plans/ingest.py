@@ -1,13 +1,14 @@
 """Load delivered CSV files into a typed claims table and a quarantine."""
 
-from dataclasses import dataclass
-from functools import cache
+from dataclasses import asdict, dataclass, replace
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from claimsift.operators.validation import LINE_FIELDS, Columns, discover_columns, validate_lines
-from claimsift.schema import CLAIM_COLUMNS, LINE_SCHEMA, ClaimColumn
+from claimsift.schema import CLAIM_COLUMNS, LINE_SCHEMA, SERVICE_TIME_COLUMN, ClaimColumn
 from claimsift.sources.deliveries import read_deliveries
 from claimsift.sources.files import Location
 from claimsift.sources.outputs import OutputFolder
@@ -19,40 +20,58 @@ class LoadedLines:
     """The folders ``table=claims`` and ``table=quarantine``, between which every data line goes.
 
     One pass writes both and one rename publishes both, so no stop can leave them out of step.
+    ``table=headers`` keeps the header lines. Each of the ``recoveries`` is such a folder again,
+    made from the quarantine before it: its claims are added, and its quarantine replaces that one.
     """
 
     location: Location
     columns: Columns = CLAIM_COLUMNS
+    recoveries: tuple[Location, ...] = ()
 
-    def write(self, lines: DataFrame) -> None:
+    def write(self, lines: DataFrame, csv_format: CsvFormat = DEFAULT_FORMAT) -> None:
         accepted = F.col("reject_reason").isNull()
-        routed = validate_lines(lines, self.columns).withColumns(
+        routed = validate_lines(lines, self.columns, csv_format).withColumns(
             {
                 "line_text": F.when(~accepted, F.col("line_text")),
                 "table": F.when(accepted, "claims").otherwise("quarantine"),
             }
         )
+        headers = lines.where(F.col("line_no") == 1).withColumn("table", F.lit("headers"))
+        routed = routed.unionByName(headers, allowMissingColumns=True)
         routed.write.partitionBy("table").parquet(self.location.path)
 
     def claims(self) -> DataFrame:
         """The accepted lines: ``line_id``, ``file_name``, ``line_no`` and the claim columns."""
         names = [column.name for column in self.columns]
-        return self._read("claims").select("line_id", "file_name", "line_no", *names)
+        loads = (self._read("claims", load) for load in (self.location, *self.recoveries))
+        return reduce(DataFrame.union, loads).select("line_id", "file_name", "line_no", *names)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines as they were delivered, each with its ``reject_reason``."""
-        return self._read("quarantine").select(*LINE_FIELDS, "reject_reason")
+        latest = (self.location, *self.recoveries)[-1]
+        return self._read("quarantine", latest).select(*LINE_FIELDS, "reject_reason")
 
-    def _read(self, table: str) -> DataFrame:
+    def headers(self) -> DataFrame:
+        return self._read("headers", self.location).select(*LINE_FIELDS)
+
+    def _read(self, table: str, load: Location) -> DataFrame:
         typed = ", ".join(f"`{column.name}` {column.data_type}" for column in self.columns)
         schema = f"{LINE_SCHEMA}, {typed}, reject_reason string, `table` string"
-        stored = self.location.spark.read.schema(schema).parquet(self.location.path)
+        stored = load.spark.read.schema(schema).parquet(load.path)
         return stored.where(F.col("table") == table)
 
 
+def known_columns(csv_format: CsvFormat) -> Columns:
+    """The claim columns, and the service time if the format keeps it."""
+    return (*CLAIM_COLUMNS, SERVICE_TIME_COLUMN) if csv_format.keep_time_of_day else CLAIM_COLUMNS
+
+
 @scratch_scope()
 def ingest_claims(
-    input_path: str, output: OutputFolder, keep_extra_columns: bool = False
+    input_path: str,
+    output: OutputFolder,
+    keep_extra_columns: bool = False,
+    csv_format: CsvFormat = DEFAULT_FORMAT,
 ) -> LoadedLines:
     """Validate the delivery at ``input_path`` and store its lines below ``output``.
 
@@ -60,11 +79,43 @@ def ingest_claims(
     kept, so that they become model features.
     """
     delivery = Location(output.spark, input_path).require("the delivered claims")
-    output.pin(input=delivery.path, input_bytes=delivery.n_bytes(), extras=keep_extra_columns)
+    settings = {"extras": keep_extra_columns, **asdict(csv_format)}
+    output.pin(input=delivery.path, input_bytes=delivery.n_bytes(), **settings)
     lines = cache(lambda: read_deliveries(output.spark, input_path))
+    known = known_columns(csv_format)
     described = output.record(
-        "columns", lambda: discover_columns(lines()) if keep_extra_columns else CLAIM_COLUMNS
+        "columns",
+        lambda: discover_columns(lines(), known, csv_format) if keep_extra_columns else known,
     )
     columns = [ClaimColumn(*column) for column in described]
-    stored = output.stage("lines", lambda staging: LoadedLines(staging, columns).write(lines()))
-    return LoadedLines(stored, columns)
+    output.stage("lines", lambda staging: LoadedLines(staging, columns).write(lines(), csv_format))
+    return loaded_lines(output)
+
+
+def loaded_lines(output: OutputFolder) -> LoadedLines:
+    """The claims and the quarantine in a folder of :func:`ingest_claims`, after all recoveries."""
+    root = output.location
+    first = (root / "lines").require("the loaded lines")
+    columns = [ClaimColumn(*column) for column in (root / "columns.json").read_json()]
+    n_recoveries = sum(name.isdigit() for name in (root / "recoveries").names())
+    return LoadedLines(first, columns, tuple(root / f"recoveries/{n}" for n in range(n_recoveries)))
+
+
+@scratch_scope()
+def recover_quarantine(output: OutputFolder, csv_format: CsvFormat) -> LoadedLines:
+    """Judge the stored quarantine again under a wider format, and load what passes now.
+
+    Each line moves once: a rerun with the format of the last recovery does nothing.
+    """
+    loaded = loaded_lines(output)
+    wanted = [list(csv_format.missing_tokens), list(csv_format.date_formats)]
+    if loaded.recoveries and (loaded.recoveries[-1] / "_format.json").read_json() == wanted:
+        return loaded
+
+    def judge_again(staging: Location) -> None:
+        lines = loaded.headers().union(loaded.quarantine().drop("reject_reason"))
+        replace(loaded, location=staging).write(lines, csv_format)
+        (staging / "_format.json").write_json(wanted)
+
+    output.stage(f"recoveries/{len(loaded.recoveries)}", judge_again)
+    return loaded_lines(output)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.rules import DEFAULT_RULES, RuleSettings
 from claimsift.operators import labelling, revisions
-from claimsift.operators.skew import lookup, narrow_to
+from claimsift.operators.skew import lookup
 from claimsift.schema import LABEL
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.scratch import materialize, scratch_scope
@@ -39,9 +39,8 @@ class ClaimStore:
     def merge(self, messages: DataFrame, version: int | None = None) -> int:
         """Upsert each claim's latest message as the given or next version, and return that."""
         version = self.claims.versions()[-1] + 1 if version is None else version
-        mentioned = partial(narrow_to, wanted=messages, keys=["claim_id"])
-        stored = self.claims.read(version - 1, mentioned)
-        self.claims.commit(version, lambda: revisions.changed_claim_rows(stored, messages))
+        stored = partial(self.claims.rows_for, messages, version - 1)
+        self.claims.commit(version, lambda: revisions.changed_claim_rows(stored(), messages))
         return version
 
     def refresh_labels(self) -> None:
@@ -91,7 +90,7 @@ class ClaimStore:
         labelled = labelling.label_claims(affected, self.rules, providers)
         new = materialize(labelled.select("claim_id", LABEL, "in_feed"))
 
-        stored = self.labels.read(version - 1, partial(narrow_to, wanted=new, keys=["claim_id"]))
+        stored = self.labels.rows_for(new, version - 1)
         old = stored.select("claim_id", F.col(LABEL).alias("old_is_fraud"))
         compared = new.join(old, "claim_id", "left")
         return compared.where(~F.col(LABEL).eqNullSafe(F.col("old_is_fraud")))
@@ -103,6 +102,5 @@ class ClaimStore:
         replaced = self.claims.read(version - 1, lambda rows: rows.join(added, "claim_id", "semi"))
         removed = materialize(replaced.select(*revisions.PROVIDER_DAY))
         touched = added.select("provider_id").union(removed.select("provider_id"))
-        of_touched = partial(narrow_to, wanted=touched, keys=["provider_id"])
-        stored = self.provider_days.read(version - 1, of_touched)
+        stored = self.provider_days.rows_for(touched, version - 1)
         return revisions.changed_provider_days(stored, added, removed)

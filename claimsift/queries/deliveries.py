@@ -1,13 +1,21 @@
 """Inspect, validate and load the delivered CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimsift.functions.csv_fields import MISSING_TOKENS, CsvFormat
 from claimsift.operators import validation
-from claimsift.plans.ingest import ingest_claims
+from claimsift.plans.ingest import ingest_claims, recover_quarantine
 from claimsift.schema import CLAIM_FIELDS
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import CSV_LINES
 
+# What senders have been seen to write beyond the agreed format.
+LENIENT_FORMAT = CsvFormat(
+    missing_tokens=(*MISSING_TOKENS, "pending", "see note"),
+    date_formats=("d/M/yyyy", "yyyyMMdd", "M/d/yy", "yyyy-MM-dd HH:mm:ss"),
+)
+
 
 def ingest_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries and return the accepted lines as typed claims."""
@@ -21,6 +29,22 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return OutputFolder.temporary(spark).table("quarantine", lambda: rejected)
 
 
+def recover_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give rejected lines a second chance under more date formats and missing tokens.
+
+    Each comes with its old and new reason, and if it is now loaded, with its typed fields.
+    """
+    output = OutputFolder.temporary(spark)
+    before = ingest_claims(CSV_LINES.locate(spark, data_dir).path, output)
+    after = recover_quarantine(output, LENIENT_FORMAT)
+    old, new = (
+        lines.quarantine().select("line_id", F.col("reject_reason").alias(name))
+        for name, lines in (("old_reason", before), ("new_reason", after))
+    )
+    claims = after.claims().select("line_id", *CLAIM_FIELDS)
+    return old.join(new, "line_id", "left").join(claims, "line_id", "left")
+
+
 def check_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which delivered files lack a required column."""
     return validation.check_headers(CSV_LINES.read(spark, data_dir))

@@ -44,7 +44,11 @@ SCORE_SCHEMA = "claim_id string, score double, scored_at timestamp_ntz"
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line_text string"
 
 SERVICE_DATE = "date_of_service"
+SERVICE_TIME = "service_time"
 LABEL = "is_fraud"
 PROBABILITY = "fraud_probability"
 WEIGHT = "class_weight"
 RULE_FLAGS = ("rule_1", "rule_2", "rule_3", "rule_4")
+
+# Read from the same field as the date, where a delivery's format asks for it.
+SERVICE_TIME_COLUMN = ClaimColumn("Date of Service", SERVICE_TIME, "timestamp_ntz")

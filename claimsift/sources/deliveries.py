@@ -1,20 +1,26 @@
-"""Delivered CSV files as a table of numbered lines: line_id, file_name, line_no and line_text.
+"""Delivered CSV files as a table of numbered records: line_id, file_name, line_no and line_text.
 
-A delivery is a folder of CSV files, or such a table already, in a path that ends in ``.parquet``.
+A delivery is a folder tree of CSV files, or such a table already, in a path that ends in
+``.parquet``. Every file is read, whatever its suffix, and is named by its path within the folder.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.errors import MissingInputError
+from claimsift.errors import InvalidDataError, MissingInputError
 from claimsift.operators.ordering import running_totals
 from claimsift.operators.skew import lookup
 from claimsift.schema import LINE_SCHEMA
 from claimsift.sources.files import Location
+from claimsift.sources.records import join_records
 from claimsift.sources.scratch import inline_if_few, materialize
 from claimsift.sources.tables import file_stream_reader
 
-_CSV_FILES = "*.{csv,CSV,csv.gz,csv.bz2}"
 _BLOCK = ["file_name", "block_start"]
 
 
@@ -23,16 +29,44 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     location = Location(spark, path).require("the delivered claims")
     if location.path.endswith(".parquet"):
         return spark.read.schema(LINE_SCHEMA).parquet(location.path)
-    text = spark.read.text(location.path, pathGlobFilter=_CSV_FILES)
-    if text.isEmpty():
-        raise MissingInputError(f"Cannot find the delivered claims: no CSV lines in '{location}'.")
-    return number_lines(_with_origin(text))
+    text = spark.read.text(location.path, recursiveFileLookup=True)
+    if len(text.inputFiles()) < location.n_files():
+        _refuse_hidden_files(location)
+    with _naming_unreadable_files():
+        if text.isEmpty():
+            raise MissingInputError(f"Cannot find the delivered claims: no CSV lines in '{path}'.")
+        return number_lines(_with_origin(text, location))
+
+
+def _refuse_hidden_files(folder: Location) -> None:
+    """Spark passes over such names without a word. Empty markers like ``_SUCCESS`` lose nothing."""
+    hidden = [path for path, size in folder.files() if size and re.search(r"(^|/)[._]", path)]
+    if hidden:
+        raise InvalidDataError(
+            f"Cannot read {hidden} in '{folder}', as names that start with '.' or '_' are hidden. "
+            "Rename these files, or take them out of the folder."
+        )
+
+
+@contextmanager
+def _naming_unreadable_files() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        failed = re.search(r"FAILED_READ_FILE.*?reading file (\S+)\.", str(error))
+        if not failed:
+            raise
+        raise InvalidDataError(f"Cannot read the delivered file {failed[1]}.") from error
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of CSV files as they land in ``folder``, each file whole in one micro-batch."""
+    """The lines of CSV files as they land in ``folder``, each file whole in one micro-batch.
+
+    A name that starts with ``.`` or ``_`` marks an upload in progress, and is read once renamed.
+    """
     location = Location(spark, folder).require("the landing folder")
-    return _with_origin(file_stream_reader(spark).text(location.path, pathGlobFilter=_CSV_FILES))
+    text = file_stream_reader(spark).text(location.path, recursiveFileLookup=True)
+    return _with_origin(text, location)
 
 
 def number_lines(text: DataFrame, id_offset: int = 0) -> DataFrame:
@@ -40,7 +74,8 @@ def number_lines(text: DataFrame, id_offset: int = 0) -> DataFrame:
 
     Many tasks may read one large file, each a block of it. A line's number is its place in its
     block plus the lines of the blocks before, so the text itself is never sorted. Ids run on
-    through the files in the order of their names, from ``id_offset + 1``.
+    through the files in the order of their names, from ``id_offset + 1``. A record that spans
+    lines becomes one row, under the numbers of its first.
     """
     if "line_no" in text.columns:
         return text
@@ -55,17 +90,20 @@ def number_lines(text: DataFrame, id_offset: int = 0) -> DataFrame:
         (F.col("delivery_end") - last_place + id_offset).alias("id_shift"),
         (F.col("file_end") - last_place).alias("no_shift"),
     )
-    return lookup(text, shifts, _BLOCK).select(
+    lines = lookup(text, shifts, _BLOCK).select(
         (F.col("place") + F.col("id_shift")).alias("line_id"),
         "file_name",
         (F.col("place") + F.col("no_shift")).cast("int").alias("line_no"),
         "line_text",
     )
+    return join_records(lines)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _with_origin(text: DataFrame, folder: Location) -> DataFrame:
+    # Spark reports a path as a URI, in which a plus sign stands for itself.
+    n_folders = len(re.split("/+", folder.uri()))
+    within = F.regexp_extract("_metadata.file_path", rf"^(?:[^/]*/+){{0,{n_folders}}}(.*)", 1)
+    name = F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B")))
     return text.select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

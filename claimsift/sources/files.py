@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -54,10 +54,26 @@ class Location:
         """Total size of all files at or below this location."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def n_files(self) -> int:
+        """The number of files at or below this location."""
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each file below this folder."""
+        for entry in self._file_system.listStatus(self._hadoop_path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                yield from ((f"{name}/{path}", size) for path, size in (self / name).files())
+            else:
+                yield name, entry.getLen()
+
     def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsift.errors import OutputConflictError
 from claimsift.sources.files import Location
@@ -65,3 +66,9 @@ class OutputFolder:
                 f"'{self.location}' holds a run that differs in: {', '.join(changed)}. "
                 "Choose a new output folder."
             )
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short text to pin a table by. It changes with any value, but not with the order of rows."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    return "{} rows, checksum {}".format(*rows.agg(F.count("*"), F.sum(digest)).first())

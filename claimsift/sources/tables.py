@@ -42,10 +42,14 @@ class Table:
         """All columns that the files have, declared or not."""
         return spark.read.parquet(self.locate(spark, data_dir).path)
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's rows as a stream, which also picks up files that are added later."""
+    def stream(self, spark: SparkSession, data_dir: str, as_stored: bool = False) -> DataFrame:
+        """The table's rows as a stream, which also picks up files that are added later.
+
+        With ``as_stored`` it has all columns that the files have now, declared or not.
+        """
         self.locate(spark, data_dir)
-        reader = file_stream_reader(spark, self.max_bytes_per_batch).schema(self.schema)
+        columns = self.read_as_stored(spark, data_dir).schema if as_stored else self.schema
+        reader = file_stream_reader(spark, self.max_bytes_per_batch).schema(columns)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

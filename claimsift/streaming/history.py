@@ -1,14 +1,12 @@
 """Streams that keep the history features current, however late a claim arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators import revisions
 from claimsift.operators.features import BILLED_DEVIATION, billed_deviation
 from claimsift.operators.history import PAIR_COUNT, PATIENT_GAP, USUAL_BILL, add_group_features
-from claimsift.operators.skew import lookup, narrow_to
+from claimsift.operators.skew import lookup
 from claimsift.schema import SERVICE_DATE
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.scratch import materialize
@@ -36,8 +34,7 @@ class ProviderVolumes(StreamJob):
     def _changes(self, batch: DataFrame) -> DataFrame:
         if not self.table.versions():
             return revisions.initial_provider_days(batch)
-        stored = self.table.read(narrow=partial(narrow_to, wanted=batch, keys=["provider_id"]))
-        return revisions.changed_provider_days(stored, batch)
+        return revisions.changed_provider_days(self.table.rows_for(batch), batch)
 
 
 class PatientHistory(StreamJob):
@@ -47,7 +44,7 @@ class PatientHistory(StreamJob):
 
     def __init__(self, output: OutputFolder):
         super().__init__(output)
-        self.table = VersionedTable(output / "patient_history", ["claim_id"])
+        self.table = VersionedTable(output / "patient_history", ["claim_id"], "patient_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("claim_id", *PAIR_COUNT.keys, SERVICE_DATE)
@@ -65,7 +62,7 @@ class PatientHistory(StreamJob):
 
         # A repeat has its original's patient, so it is found among these rows. One without a
         # patient is not, but then it merely replaces its row by an equal one.
-        stored = self.table.read(narrow=partial(narrow_to, wanted=batch, keys=["patient_id"]))
+        stored = materialize(self.table.rows_for(batch))
         features = F.struct(PATIENT_GAP.name, PAIR_COUNT.name)
         together = stored.select(*batch.columns, features.alias("before")).unionByName(
             arrived.join(stored, "claim_id", "left_anti"), allowMissingColumns=True

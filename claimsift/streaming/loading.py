@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.csv_fields import DEFAULT_FORMAT, CsvFormat
 from claimsift.operators.revisions import recency
-from claimsift.plans.ingest import LoadedLines
+from claimsift.plans.ingest import LoadedLines, known_columns
 from claimsift.schema import CLAIM_FIELDS
 from claimsift.sources.deliveries import number_lines
 from claimsift.sources.files import Location
@@ -20,9 +21,14 @@ _LINE_IDS_PER_BATCH = 10**11
 class CsvIngest(StreamJob):
     """Appends the lines of whole files to the claims or the quarantine, and tallies each file."""
 
+    def __init__(self, output: OutputFolder, csv_format: CsvFormat = DEFAULT_FORMAT):
+        super().__init__(output)
+        self.csv_format, self.columns = csv_format, known_columns(csv_format)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def load(staging: Location) -> None:
-            LoadedLines(staging).write(number_lines(batch, batch_id * _LINE_IDS_PER_BATCH))
+            lines = number_lines(batch, batch_id * _LINE_IDS_PER_BATCH)
+            LoadedLines(staging, self.columns).write(lines, self.csv_format)
 
         loaded = LoadedLines(self.output.stage(f"lines/batch={batch_id}", load))
         self.append("tallies", batch_id, lambda: _tally(batch, loaded))
@@ -33,7 +39,7 @@ class CsvIngest(StreamJob):
 
     def lines(self) -> LoadedLines:
         """The claims and the quarantine of all files so far."""
-        return LoadedLines(self.output.location / "lines")
+        return LoadedLines(self.output.location / "lines", self.columns)
 
 
 def _tally(batch: DataFrame, loaded: LoadedLines) -> DataFrame:
@@ -68,9 +74,7 @@ class CurrentClaims(StreamJob):
     def _merge(self, batch: DataFrame) -> DataFrame:
         versions = batch.withColumn("n_versions", F.lit(1))
         if self.table.versions():
-            ids = batch.select("claim_id").distinct()
-            held = self.table.read(narrow=lambda rows: rows.join(ids, "claim_id", "left_semi"))
-            versions = versions.unionByName(held)
+            versions = versions.unionByName(self.table.rows_for(batch))
         merged = versions.groupBy("claim_id").agg(
             F.max_by(F.struct(*batch.columns), recency()).alias("latest"),
             F.sum("n_versions").alias("n_versions"),

@@ -1,8 +1,10 @@
 """What a session needs before this library's Python code can run in its tasks."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -35,6 +37,16 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.uri())
 
 
+@cache
+def settle_worker() -> None:
+    """Call this in tasks that are short and many.
+
+    A Python worker collects its garbage after every task, and going through all imported modules
+    takes longer than such a task. This sets aside, once, the objects that exist by now.
+    """
+    gc.freeze()
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
