@@ -118,9 +118,9 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, views=TABLES):
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in views:
             path = Path(data_dir) / f"{table.name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table.name} AS SELECT * FROM '{files}'")
