@@ -97,8 +97,8 @@ def _source_targets(
     totals = sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
-    sources = materialize(totals.join(weights, "source", "left").fillna({"weight": 0}))
-    weight, cap = F.col("weight").cast("double"), F.col("source_size") * float(max_copies)
+    sources = materialize(totals.join(weights, "source", "left"))
+    weight, cap = F.coalesce("weight", F.lit(0.0)), F.col("source_size") * float(max_copies)
 
     level = 0.0
     while True:
