@@ -1,57 +1,11 @@
-"""Slow, plain versions of the text operators, and made-up texts to try them on."""
+"""Slow, plain versions of the text operators."""
 
-import random
 import re
 from collections import Counter
 from itertools import combinations, groupby
 
 import xxhash
 
-from tests.helpers import frame
-
-# Made up for the tests: texts with no word, odd white space, and letters of several bytes.
-ODD_TEXTS = [
-    None,
-    "",
-    " \t\n\r\x0b\x0c",
-    "x",
-    "12 34 !?",
-    " lead and trail \n",
-    "no break em\x85next\x1cfile \x00 nul",
-    "ÄÖÜ straße İ 漢字 😀😀 é",
-    "a\r\na\r\na\n\n \nb\n \nb",
-]
-
-# Names that the operators use for their own working columns and results.
-CLASHING_NAMES = (
-    "key _key id row digest count size copies chunk node page score Fingerprint n_words matches "
-    "removed_spans _annotations _slice _salt shard block suspect host"
-).split()
-
-
-def documents(spark, texts):
-    return frame(spark, list(enumerate(texts)), "doc_id long, text string")
-
-
-def with_clashing_columns(rows):
-    return rows.selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING_NAMES))
-
-
-def assert_other_columns_survive(result, *replaced):
-    names = [name.lower() for name in result.columns]
-    assert len(names) == len(set(names))
-    others = [name for name in CLASHING_NAMES if name.lower() not in replaced]
-    assert {value for row in result.select(others).collect() for value in row} == {"mine"}
-
-
-def made_up_words(n, seed, syllables="ka lo mi nu pe ra so tu vi ze ba do fu ge"):
-    chance, parts = random.Random(seed), syllables.split()
-    return ["".join(chance.choices(parts, k=chance.randint(2, 4))) for _ in range(n)]
-
-
-def made_up_text(n, seed, *syllables):
-    return " ".join(made_up_words(n, seed, *syllables))
-
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
