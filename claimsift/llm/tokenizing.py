@@ -1,21 +1,25 @@
 """Encode batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched
 from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from claimsift.llm.arrays import map_spans, offsets_of, span_array
-from claimsift.llm.text import Words, flat_bytes, strings
+from claimsift.llm.arrays import span_array
+from claimsift.llm.text import Words, strings
 
-MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 1_000
+MAX_CACHE_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 200
+_ID_LISTS = pa.list_(pa.int32())
 
+# A rare word of one token, which shows where each of several words ends in their joint encoding.
+_SEPARATOR = " \x01 "
 _CLOSING_MARKS = ".,;:!?"
 
 # Steps of a tokenizer's definition that treat each word by itself and drop the white space.
@@ -59,36 +63,41 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = works_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": _ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
         if not self._by_word:
-            found = [self._tokenizer.encode(one, add_special_tokens=False) for one in strings(texts)]
-            ids = np.concatenate([np.array(encoding.ids, np.int32) for encoding in found])
-            return ids, offsets_of(np.array([len(encoding) for encoding in found]))
+            lists = self._encode_each(strings(texts))
+            return lists.values.to_numpy(), lists.offsets.to_numpy()
         parts, offsets = _words_and_marks(texts)
-        encoded = parts.dictionary_encode()
-        ids, id_offsets = flat_bytes(self._look_up(encoded.dictionary).take(encoded.indices))
-        return ids.view(np.int32), id_offsets[offsets] // 4
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word, packed as bytes."""
-        words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new = [words[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            edges = 4 * np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            found = map_spans(bytes, np.array(encoding.ids, np.int32), edges[:-1], edges[1:])
-            for place, ids in zip(places, found):
-                packed[place] = ids
-                if len(words[place]) <= _MAX_CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids
-        return pa.array(packed, pa.large_binary())
+        encoded = parts.cast(pa.binary()).dictionary_encode()
+        lists = self._look_up(encoded.dictionary).take(encoded.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[offsets]
+
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. A full cache starts again from these words."""
+        remembered = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, remembered["word"])))
+        lists = [*map(self._encode_together, batched(strings(new), _WORDS_PER_CALL))]
+        learned = pa.table({"word": new, "ids": pa.chunked_array(lists, _ID_LISTS).combine_chunks()})
+        found = pa.concat_tables([remembered, learned])
+        is_full = self._known.nbytes > MAX_CACHE_BYTES
+        self._known = found if is_full else pa.concat_tables([self._known, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(distinct, found["word"]))
+
+    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
+        ids = np.array(self._ids(_SEPARATOR.join(["", *words, ""])), np.int32)
+        edges = np.flatnonzero(np.isin(ids, self._ids(_SEPARATOR)))
+        if len(edges) != len(words) + 1:
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(edges - np.arange(len(edges)), np.delete(ids, edges))
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        return pa.array([self._ids(text) for text in texts], _ID_LISTS)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=1)
