@@ -56,7 +56,7 @@ def _mark_continuations(lines: DataFrame) -> DataFrame:
             "from_outside": flag(ends_inside_quotes(text)),
             "from_inside": flag(ends_inside_quotes(F.concat(F.lit('"'), text))),
         }
-    ).withColumns({"flips": outside.bitwiseXOR(inside), "sets": F.when(outside == inside, inside)})
+    ).withColumns({"flips": flag(outside > inside), "sets": F.when(outside == inside, inside)})
     effects = materialize(_combine_effects(effects, _earlier_lines()))
 
     flips = F.bit_xor("flips")

@@ -118,6 +118,11 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def plan_of(rows):
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql, data_dir, views=TABLES):
     with duckdb.connect() as database:
         for table in views:
@@ -138,9 +143,8 @@ def assert_same_rows(actual, expected):
 
 
 def pairwise_roc_area(labels, scores):
-    fraud = [score for label, score in zip(labels, scores) if label == 1]
-    clean = [score for label, score in zip(labels, scores) if label == 0]
-    wins = sum((a > b) + (a == b) / 2 for a in fraud for b in clean)
+    fraud, clean = (np.asarray(scores)[np.asarray(labels) == label] for label in (1, 0))
+    wins = sum(np.sum(score > clean) + np.sum(score == clean) / 2 for score in fraud)
     return wins / (len(fraud) * len(clean))
 
 
