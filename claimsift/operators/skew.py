@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.sources.scratch import materialize
@@ -43,6 +43,12 @@ class HeavyKeys:
     keys: Sequence[str]
     parts: DataFrame
 
+    @classmethod
+    def listed(cls, parts: DataFrame) -> "HeavyKeys":
+        """From a short table of keys whose last column is the number of parts."""
+        *keys, _ = parts.columns
+        return cls(keys, parts.toDF(*keys, _PARTS))
+
     def heavy_rows(self, rows: DataFrame) -> DataFrame:
         return self._with_parts(rows).where(F.col(_PARTS) > 1).drop(_PARTS)
 
@@ -56,7 +62,10 @@ class HeavyKeys:
         Unlike a random number, both are the same when a lost task is run again.
         """
         hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
-        turn = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+        return self.deal(rows, F.hash(*hashable).cast("bigint") + F.spark_partition_id())
+
+    def deal(self, rows: DataFrame, turn: Column) -> DataFrame:
+        """Give each row the part of its key on which the whole number ``turn`` falls."""
         salt = F.pmod(turn, F.col(_PARTS)).cast("int")
         return self._with_parts(rows).withColumn(SALT, salt).drop(_PARTS)
 

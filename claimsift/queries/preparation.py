@@ -12,9 +12,6 @@ from claimsift.schema import LABEL, NUMERIC_FIELDS, TEXT_FIELDS
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import CLAIMS, FEED
 
-# Lets a neighbour be half as far again as the true one. Hardly any turns out to be.
-_NEIGHBOR_SLACK = 0.5
-
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the model input with its fitted state: label, scaled numbers and set indicators."""
@@ -76,12 +73,12 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every claim with the rarer verdict, exactly the five nearest with the same one."""
-    return _minority_neighbors(complete_audits(spark, data_dir), slack=0.0)
+    return _minority_neighbors(complete_audits(spark, data_dir), exact=True)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every claim with the rarer verdict, five near ones, from a search of fewer cells."""
-    return _minority_neighbors(complete_audits(spark, data_dir), _NEIGHBOR_SLACK)
+    """For every claim with the rarer verdict, five near ones, at a fixed cost per claim."""
+    return _minority_neighbors(complete_audits(spark, data_dir), exact=False)
 
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +96,6 @@ def _space(claims: DataFrame) -> oversampling.FeatureSpace:
     return oversampling.FeatureSpace(NUMERIC_FIELDS, scaler=Scaler.fit(claims, NUMERIC_FIELDS))
 
 
-def _minority_neighbors(claims: DataFrame, slack: float) -> DataFrame:
+def _minority_neighbors(claims: DataFrame, exact: bool) -> DataFrame:
     minority = claims.where(F.col("verdict") == splitting.ClassSizes.of(claims, "verdict").minority)
-    return oversampling.class_neighbors(minority, "claim_id", _space(claims), slack=slack)
+    return oversampling.class_neighbors(minority, "claim_id", _space(claims), exact=exact)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.operators import space
-from claimsift.operators.neighbors import nearest_neighbors
+from claimsift.operators.neighbors import Cells, approximate_neighbors, nearest_neighbors
 from claimsift.operators.oversampling import FeatureSpace, oversample
+from claimsift.operators.skew import HEAVY_KEY_SETTING
 from claimsift.queries import preparation
 from claimsift.queries.inputs import complete_audits
 from claimsift.schema import NUMERIC_FIELDS
@@ -35,7 +36,7 @@ def as_frame(spark, points):
 def test_the_search_within_a_task_is_exact(n_levels):
     points = troublesome_points(2500, n_levels)
     unbounded = np.full(len(points), np.inf)
-    nearest, squared = space.search(points, unbounded, points, 4, k=6, slack=0.0)
+    nearest, squared = space.search(points, unbounded, points, 4, k=6)
     distances = distances_between(points, n_levels)
     assert np.allclose(np.sqrt(squared), np.sort(distances)[:, :6], rtol=1e-12, atol=0)
     assert np.allclose(np.sqrt(squared), np.take_along_axis(distances, nearest, axis=1))
@@ -47,7 +48,7 @@ def test_the_search_across_cells_is_exact_wherever_the_cuts_lie(spark, n_levels)
     distances = distances_between(points, n_levels)
     np.fill_diagonal(distances, np.inf)
     with session_settings(spark, AS_IF_HUGE):
-        found = nearest_neighbors(as_frame(spark, points), 5, n_levels, min_cell_rows=40).toArrow()
+        found = nearest_neighbors(as_frame(spark, points), 5, n_levels, 40, 25).toArrow()
 
     pairs = found.to_pandas().sort_values(["id", "neighbor_rank"])
     assert pairs.distance.to_numpy() == pytest.approx(np.sort(distances)[:, :5].ravel())
@@ -56,9 +57,19 @@ def test_the_search_across_cells_is_exact_wherever_the_cuts_lie(spark, n_levels)
     assert_same_rows(nearest_neighbors(as_frame(spark, points), 5, n_levels), found)
 
 
+@pytest.mark.parametrize("search", [nearest_neighbors, approximate_neighbors])
 @pytest.mark.parametrize("n", [0, 1, 3])
-def test_few_points_have_fewer_neighbours(spark, n):
-    assert nearest_neighbors(as_frame(spark, np.zeros((n, 2)))).count() == n * (n - 1)
+def test_few_points_have_fewer_neighbours(spark, search, n):
+    assert search(as_frame(spark, np.zeros((n, 2)))).count() == n * (n - 1)
+
+
+def test_no_group_is_large_though_cells_are_and_a_third_of_the_points_are_equal(spark):
+    points = as_frame(spark, troublesome_points(12_000, n_levels=2))
+    cells = Cells.of(points, 6, n_levels=2, cell_rows=lambda n: n // 2, max_targets=500)
+    with session_settings(spark, {HEAVY_KEY_SETTING: "300"}):
+        *sides, keys = cells.groups(cells.in_one_part(cells.points))
+    for side in sides:
+        assert side.groupBy(keys).count().agg(F.max("count")).first()[0] < 600
 
 
 @pytest.fixture(scope="module")
@@ -85,13 +96,17 @@ def test_the_neighbours_of_audited_fraud(spark, medium_data, audited, query, lea
     assert np.mean(pairs.distance <= np.sort(distances)[own, 4] + 1e-9) >= least_share
 
 
-def test_slack_costs_few_neighbours_and_bounds_their_distance(spark):
-    points = np.random.default_rng(3).normal(size=(3000, 5))
-    truth = np.sort(distances_between(points))[:, 1:6]
-    pairs = nearest_neighbors(as_frame(spark, points), slack=0.5, min_cell_rows=200).toPandas()
-    found = pairs.sort_values(["id", "neighbor_rank"]).distance.to_numpy().reshape(-1, 5)
-    assert np.all(found <= 1.5 * truth + 1e-9)
-    assert 0.95 <= np.mean(found <= truth[:, 4:] + 1e-9) < 1
+@pytest.mark.parametrize(
+    "points, n_levels",
+    [(np.random.default_rng(3).normal(size=(3000, 5)), 0), (troublesome_points(3000, 2), 2)],
+)
+def test_the_approximate_search_serves_every_point_and_misses_few(spark, points, n_levels):
+    truth, rows = np.sort(distances_between(points, n_levels))[:, 5], as_frame(spark, points)
+    found = approximate_neighbors(rows, 5, n_levels, cell_rows=700).toArrow()
+    pairs = found.to_pandas()
+    assert len(set(zip(pairs.id, pairs.neighbor_id))) == len(pairs) == 5 * len(points)
+    assert np.mean(pairs.distance <= truth[pairs.id] + 1e-9) >= 0.95
+    assert_same_rows(approximate_neighbors(rows.coalesce(1), 5, n_levels, cell_rows=700), found)
 
 
 def test_synthetic_claims_lie_between_near_neighbours(spark, medium_data, audited, tmp_path):
