@@ -74,6 +74,21 @@ def test_there_is_a_report_even_without_fraud(spark, output, scores):
     assert binned.threshold_backtest(claims, "plan_type").isEmpty()
 
 
+def test_each_month_is_judged_by_the_threshold_of_the_months_before(spark):
+    months = {
+        "2024-01": [(0, 0.3)],
+        "2024-02": [(1, 0.8), (0, 0.5)],
+        "2024-03": [(1, 0.9), (0, 0.8), (1, 0.4), (1, 0.4)],
+        "2024-05": [(1, 0.4), (0, 0.39), (1, 0.1)],
+    }
+    rows = [(month, *case) for month, cases in months.items() for case in cases]
+    table = frame(spark, rows, "month string, is_fraud int, fraud_probability double")
+    assert sorted(binned.threshold_backtest(table, "month").collect()) == [
+        ("2024-03", 0.8, 1, 1, 2, 2 / 5),
+        ("2024-05", 0.4, 1, 0, 1, 2 / 3),
+    ]
+
+
 def test_a_score_is_flagged_at_exactly_its_own_percent(spark):
     scores = [percent / 100 for percent in range(101)]
     scores += [float(np.nextafter(score, -1)) for score in scores]

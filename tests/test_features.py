@@ -2,17 +2,20 @@
 
 import math
 from datetime import date
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimsift.errors import InvalidDataError
-from claimsift.operators import encoding
+from claimsift.operators import encoding, revisions
+from claimsift.operators.arrival import VERSION_FIELDS, features_on_arrival
 from claimsift.operators.encoding import Encoder, Scaler, column_roles
 from claimsift.operators.features import BILLED_DEVIATION, engineer_features
 from claimsift.operators.history import PAIR_COUNT, PATIENT_GAP, PROVIDER_COUNT, attach_history
-from claimsift.sources.tables import CLAIMS
-from tests.helpers import assert_same_rows, by_key, claim, claims_frame, frame
+from claimsift.operators.validation import parse_service_times
+from claimsift.sources.tables import CLAIMS, FEED
+from tests.helpers import assert_same_rows, by_key, claim, claims_frame, frame, session_settings
 
 # provider, patient, day, and the expected pair count, provider count and gap.
 HISTORY = {
@@ -45,6 +48,57 @@ def test_history_features_at_the_edges_of_their_windows(history, either_scale):
     }
 
 
+def test_times_of_day_order_the_history_to_the_second(spark, either_scale):
+    expected = {
+        "2023-01-01 10:00:00": (0, 0, 0),
+        "2023-01-01 10:00:01": (1, 1, 0),
+        "2023-01-31 10:00:00": (2, 2, 29),
+        "2023-01-31 10:00:01": (3, 2, 0),
+        "2023-02-01": (4, 2, 0),
+        "2024-01-01 10:00:01": (4, 0, 334),
+    }
+    export = claims_frame(spark, map(claim, expected))
+    export = export.withColumn("date_of_service", F.col("claim_id"))
+    timed = engineer_features(parse_service_times(export, ["yyyy-MM-dd HH:mm:ss"]))
+    names = PAIR_COUNT.name, PROVIDER_COUNT.name, PATIENT_GAP.name
+    assert by_key(timed, "claim_id", *names) == expected
+    with pytest.raises(InvalidDataError, match="fits no format"):
+        parse_service_times(export, [])
+
+
+def replayed_features(own, current):
+    """The history features of one claim among the current ones, in plain Python."""
+
+    def sharing(*keys):
+        return [c for c in current if all(own[k] is not None and c[k] == own[k] for k in keys)]
+
+    def age(other):
+        return (own.date_of_service - other.date_of_service).days
+
+    before = [c for c in sharing("patient_id") if (-age(c), c.claim_id) < (0, own.claim_id)]
+    bills = [c.billed_amount for c in sharing("provider_id", "procedure_code")]
+    bills = [bill for bill in bills if bill is not None]
+    return (
+        sum(1 <= age(other) <= 365 for other in sharing("patient_id", "provider_id")),
+        sum(1 <= age(other) <= 30 for other in sharing("provider_id")),
+        min(map(age, before), default=0),
+        own.billed_amount - fmean(bills) if bills and own.billed_amount is not None else None,
+    )
+
+
+def test_a_message_sees_the_claims_as_they_stood_when_it_came(spark, awkward_data):
+    feed = FEED.read(spark, awkward_data).distinct()
+    stored = revisions.initial_claim_rows(CLAIMS.read(spark, awkward_data))
+    current, expected = {row.claim_id: row for row in stored.collect()}, {}
+    for row in feed.orderBy(*revisions.RECENCY).collect():
+        current[row.claim_id] = row
+        expected[row.message_id] = pytest.approx(replayed_features(row, current.values()), abs=1e-6)
+
+    featured = features_on_arrival(feed, stored[VERSION_FIELDS].union(feed[VERSION_FIELDS]))
+    names = PAIR_COUNT.name, PROVIDER_COUNT.name, PATIENT_GAP.name, BILLED_DEVIATION
+    assert by_key(featured, "message_id", *names) == expected
+
+
 def test_incoming_claims_see_the_history_but_not_each_other(spark, history):
     days = {"early": date(2023, 2, 10), "later": date(2023, 3, 3)}
     incoming = claims_frame(spark, [claim(name, date_of_service=day) for name, day in days.items()])
@@ -125,8 +179,8 @@ def test_a_saved_encoder_gives_no_indicator_to_first_missing_and_unseen_levels(s
     }
 
 
-def test_a_column_of_ids_is_refused_as_model_input(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_MODEL_INDICATORS", 5)
+def test_a_column_of_ids_is_refused_as_model_input(spark):
+    limit = session_settings(spark, {encoding.INDICATORS_SETTING: "5"})
     encoder = Encoder.fit(spark.range(9).select(F.col("id").cast("string").alias("invoice")))
-    with pytest.raises(InvalidDataError, match="invoice"):
+    with limit, pytest.raises(InvalidDataError, match="invoice"):
         encoder.layout()

@@ -7,17 +7,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from claimsift.operators import history, skew
 from claimsift.operators.features import billed_deviation, engineer_features
 from claimsift.operators.history import USUAL_BILL, add_group_features
 from claimsift.operators.ordering import number_rows, running_totals, top_per_group
-from claimsift.operators.skew import SALT, find_heavy_keys, lookup
+from claimsift.operators.skew import HEAVY_KEY_SETTING, SALT, find_heavy_keys, lookup
 from claimsift.queries import rules
+from claimsift.sources.scratch import materialize
 from claimsift.sources.tables import CLAIMS
-from tests.helpers import assert_same_rows, frame
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from claimsift.sources.versioned import VersionedTable
+from claimsift.streaming import history as streamed
+from tests.helpers import assert_same_rows, claim, claims_frame, frame, plan_of, session_settings
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -41,6 +41,22 @@ def test_identical_rows_of_a_dominant_key_are_spread_evenly(spark):
     assert largest.first()[0] <= 60_000
 
 
+def test_a_dominant_key_that_lies_together_is_spread_too(spark):
+    key = F.least("id", F.lit(800_000))
+    rows = spark.range(0, 1_200_000, numPartitions=3).withColumn("key", key)
+    heavy = find_heavy_keys(rows, ["key"])
+    largest = heavy.spread(heavy.heavy_rows(rows)).groupBy(SALT).count().agg(F.max("count"))
+    assert largest.first()[0] <= 60_000
+
+
+def test_a_light_key_gets_the_precise_mean_of_a_heavy_one(spark):
+    claims = spark.range(40_000).selectExpr(
+        "'lab' AS provider_id", "'P' AS procedure_code", "987610.1D AS billed_amount"
+    )
+    deviations = add_group_features(claims, [USUAL_BILL]).select(billed_deviation())
+    assert "Window" in plan_of(deviations) and deviations.distinct().collect() == [(0.0,)]
+
+
 def test_a_flat_fee_is_its_own_mean_however_often_it_is_billed(spark):
     claims = spark.range(0, 10_000_000, numPartitions=2).selectExpr(
         "'lab' AS provider_id", "'P' AS procedure_code", "9876.1D AS billed_amount"
@@ -88,6 +104,51 @@ def test_all_features_together_take_two_shuffles(spark, small_data):
     assert plan_of(engineer_features(CLAIMS.read(spark, small_data))).count("Exchange") == 2
 
 
+def test_the_patient_windows_run_once_with_a_heavy_provider_and_patient(spark, monkeypatch):
+    rows = [
+        claim(f"c{no}", patient_id=str(no * (no % 2)), provider_id=str(no * (no % 3)))
+        for no in range(60)
+    ]
+    claims, plans = claims_frame(spark, rows), []
+
+    def note_and_store(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(history, "materialize", note_and_store)
+    with session_settings(spark, {HEAVY_KEY_SETTING: "10"}):
+        featured = engineer_features(claims)
+    steps = "".join([*plans, plan_of(featured)])
+    assert len(plans) == 2 and steps.count("Window [lag(date_of_service") == 1
+    assert_same_rows(featured, engineer_features(claims))
+
+
+def test_a_batch_beyond_the_broadcast_limit_revisits_only_its_own_patients(
+    spark, as_if_huge, output, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_PUSHED_KEYS", 1)
+    job, windowed = streamed.PatientHistory(output), []
+    job.apply(claims_frame(spark, [claim(str(no), patient_id=str(no % 20)) for no in range(40)]), 0)
+
+    def note_and_add(rows, features):
+        windowed.extend(rows.collect())
+        return add_group_features(rows, features)
+
+    monkeypatch.setattr(streamed, "add_group_features", note_and_add)
+    job.apply(claims_frame(spark, [claim(f"n{no}", patient_id=str(no)) for no in (1, 2)]), 1)
+    assert Counter(row.patient_id for row in windowed) == {"1": 3, "2": 3}
+
+
+def test_a_small_change_is_pushed_into_the_scan_of_a_sorted_store(spark, as_if_huge, output):
+    table = VersionedTable(output, ["id"])
+    table.commit(0, lambda: spark.range(900).repartition(4))
+    wanted = table.rows_for(spark.range(5, 8))
+    assert sorted(row.id for row in wanted.collect()) == [5, 6, 7]
+    assert "PushedFilters: [In(id" in plan_of(wanted)
+    gaps = F.max("id") - F.min("id") + 1 - F.count("*")
+    assert [n for _, n in table.read().groupBy(F.input_file_name()).agg(gaps).collect()] == [0] * 3
+
+
 def test_a_rule_is_pushed_into_the_scan(spark, small_data):
     plan = plan_of(rules.rule_reason_code(spark, small_data))
     assert "PushedFilters: [In(reason_code" in plan
