@@ -48,7 +48,7 @@ class GroupFeature(Protocol):
 
 @dataclass(frozen=True)
 class TrailingCount:
-    """How many claims with the same keys were served earlier by ``days`` at most; 0 without keys."""
+    """How many claims with the same keys were served up to ``days`` earlier; 0 without keys."""
 
     name: str
     keys: tuple[str, ...]
@@ -113,7 +113,8 @@ class DaysSincePrevious:
     def over_window(self, claims: DataFrame) -> Column:
         in_order = Window.partitionBy(*self.keys).orderBy(SERVICE_DATE, *_same_day_order(claims))
         if SERVICE_TIME in claims.columns:
-            gap = F.timestamp_diff("DAY", F.lag(SERVICE_TIME).over(in_order), SERVICE_TIME).cast("int")
+            before = F.lag(SERVICE_TIME).over(in_order)
+            gap = F.timestamp_diff("DAY", before, SERVICE_TIME).cast("int")
         else:
             gap = F.datediff(SERVICE_DATE, F.lag(SERVICE_DATE).over(in_order))
         return F.coalesce(F.when(_all_filled(self.keys), gap), F.lit(0))

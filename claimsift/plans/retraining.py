@@ -1,4 +1,4 @@
-"""Retrain every half-year on all earlier verdicts, and measure each model on the half-year after."""
+"""Retrain every half-year on all earlier verdicts, and measure each model on the next one."""
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
@@ -89,7 +89,8 @@ def _result_rows(scored: DataFrame, n_train: int) -> DataFrame:
 
 
 def _measures(scored: DataFrame) -> DataFrame:
-    cells, curve = curves.default_confusion(), curves.score_curve(scored, "verdict", by=["period_start"])
+    cells = curves.default_confusion()
+    curve = curves.score_curve(scored, "verdict", by=["period_start"])
     return curve.groupBy("period_start").agg(
         *cells.as_columns(), cells.f1.alias("fraud_f1"), curves.roc_area().alias("roc_auc")
     )
