@@ -5,12 +5,14 @@ but the last return the columns of ``documents``; any others are dropped. An emp
 through every stage as an empty table, and no stage shortens a text.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimsift.llm import decontamination, language, mixing, queries, simhash
+from claimsift.session import build_session
 from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.scratch import releasing_shuffles, scratch_scope
 
@@ -75,13 +77,21 @@ def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> Data
     """
     output = OutputFolder.temporary(spark)
     docs = queries.DOCUMENTS.read(spark, sf_dir)
-    for name, stage in STAGES:
-        options = {"path": token_path or f"{output.location}/tokens"}
-        build = partial(stage, spark, docs, sf_dir, **options if stage is write_token_files else {})
+    last_stage = partial(write_token_files, path=token_path or f"{output.location}/tokens")
+    for name, stage in (dict(STAGES) | {"token_output": last_stage}).items():
         with scratch_scope(), releasing_shuffles(spark):
-            docs = output.table(name, build)
+            docs = output.table(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
 def _documents(rows: DataFrame) -> DataFrame:
     return rows.select(StructType.fromDDL(queries.DOCUMENTS.schema).names)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
+    parser.add_argument("data", help="folder of the tables documents and benchmark")
+    parser.add_argument("tokens", help="new folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session(), arguments.data, arguments.tokens)
+    written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
