@@ -177,7 +177,8 @@ class _Shelf:
             found = np.array(found) - texts.offsets[text]
             stretches = np.maximum(found - self.length, 0), found + 2 * self.length + self.max_edits
             for first, end in zip(*arrays.merge_spans(*stretches)):
-                distance, last = closest_passage(self.items[row].tolist(), words[first:end].tolist())
+                stretch = words[first:end].tolist()
+                distance, last = closest_passage(self.items[row].tolist(), stretch)
                 if distance <= self.max_edits:
                     yield text, self.numbers[row], distance, first + last
 

@@ -59,7 +59,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, by a model that never saw a fifth of the labels."""
+    """Each document's chance of being good, by a model that never saw a fifth of the labels."""
     docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(modulus=5, remainder=0)
     model = quality_model.fit_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out))
     scored = quality_model.score_quality(docs, model)

@@ -79,8 +79,8 @@ class Encoder:
         """The ids of each word. A full cache starts again from these words."""
         remembered = self._known.filter(pc.is_in(self._known["word"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, remembered["word"])))
-        lists = [*map(self._encode_together, batched(strings(new), _WORDS_PER_CALL))]
-        learned = pa.table({"word": new, "ids": pa.chunked_array(lists, _ID_LISTS).combine_chunks()})
+        runs = [*map(self._encode_together, batched(strings(new), _WORDS_PER_CALL))]
+        learned = pa.table({"word": new, "ids": pa.chunked_array(runs, _ID_LISTS).combine_chunks()})
         found = pa.concat_tables([remembered, learned])
         is_full = self._known.nbytes > MAX_CACHE_BYTES
         self._known = found if is_full else pa.concat_tables([self._known, learned])

@@ -63,7 +63,3 @@ def untidy_results(result, *replaced):
     others = [name for name in CLASHING_NAMES if name.lower() not in replaced]
     assert {row[name] for row in rows for name in others} == {"mine"}
     return rows
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -74,7 +74,8 @@ def test_untidy_rows_are_searched_whole_without_regard_to_case_or_marks(spark):
     item, clean = " ".join(ITEMS[2]), made_up_text(200_000, seed=9)
     restyled = ",\n".join(ITEMS[2]).upper()
     halves = [" ".join(ITEMS[2][:10]), " ".join(ITEMS[2][10:])]
-    docs = untidy_documents(spark, [*ODD_TEXTS, clean, *halves, f"{clean} {item}", restyled, restyled])
+    leaks = [f"{clean} {item}", restyled, restyled]
+    docs = untidy_documents(spark, [*ODD_TEXTS, clean, *halves, *leaks])
     rows = [(7, item), (7, item), (8, None), (9, "?!"), (None, " ".join(ITEMS[4]))]
     found = find_contamination(docs, frame(spark, rows, "item_id long, text string"))
     *harmless, long, copy, other_copy = untidy_results(found, "matches")
@@ -91,4 +92,5 @@ def test_the_shortest_items_must_match_exactly(spark):
 
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ["a"])).collect() == []
-    assert not find_contamination(documents(spark, ["a"]), benchmark(spark, [])).first().contaminated
+    found = find_contamination(documents(spark, ["a"]), benchmark(spark, []))
+    assert not found.first().contaminated

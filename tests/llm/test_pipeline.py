@@ -8,6 +8,7 @@ import corpus_pipeline
 from claimsift.llm.queries import BENCHMARK, DOCUMENTS
 from claimsift.llm.token_files import read_tokens
 from tests.helpers import frame
+from tests.llm.brute_force import words_of
 from tests.llm.corpora import made_up_text, with_clashing_columns
 
 ITEM = made_up_text(30, seed=-1000)
@@ -43,7 +44,8 @@ def apply(spark, data_dir):
 
 def test_only_texts_without_a_known_language_go(apply):
     kept = CLEAN + ODD + COPIES + LEAKS
-    assert apply(corpus_pipeline.keep_known_languages, kept + NO_LANGUAGE + FOREIGN) == Counter(kept)
+    rows = kept + NO_LANGUAGE + FOREIGN
+    assert apply(corpus_pipeline.keep_known_languages, rows) == Counter(kept)
 
 
 def test_one_document_of_each_group_stays(apply):
@@ -61,7 +63,7 @@ def test_the_mix_repeats_whole_rows_up_to_half_as_many_words_again(apply):
     rows = CLEAN + ODD[1:] + NO_LANGUAGE[:2] + COPIES[:1]
     mixed = apply(corpus_pipeline.mix_sources, rows)
     assert mixed <= Counter(2 * [row for row in rows if row[1]])
-    before, after = (sum(len((row[1] or "").split()) for row in of) for of in (rows, mixed.elements()))
+    before, after = (sum(len(words_of(row[1])) for row in of) for of in (rows, mixed.elements()))
     assert after == pytest.approx(1.5 * before, rel=0.02)
 
 

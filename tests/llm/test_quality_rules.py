@@ -6,14 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimsift.llm.quality_rules import Rule, apply_quality_rules, count_texts, ratio
-from tests.helpers import by_key
+from tests.helpers import by_key, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
     made_up_text,
     made_up_words,
-    plan_of,
     untidy_documents,
     untidy_results,
 )
@@ -57,7 +56,11 @@ def test_the_rule_that_rejects_most_for_its_cost_goes_first(spark):
         return np.asarray(texts["n_words"])
 
     length = ratio("n_words", "n_lines")
-    rules = [Rule("slow", slow, at_most=55), Rule("rare", length, at_most=259), Rule("best", length, at_most=60)]
+    rules = [
+        Rule("slow", slow, at_most=55),
+        Rule("rare", length, at_most=259),
+        Rule("best", length, at_most=60),
+    ]
     docs = documents(spark, [made_up_text(n, seed=n) for n in range(51, 261)])
     verdicts = apply_quality_rules(docs, rules).groupBy("rejected_by").count()
     assert by_key(verdicts, "rejected_by", "count") == {None: 5, "slow": 5, "best": 200}

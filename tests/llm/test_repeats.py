@@ -27,7 +27,8 @@ def patchwork(alphabet, window, seed):
     sequences += [alphabet[1:2] * (window + 1), alphabet[:3] * window]
     for size in (window - 1, window, window + 1, 2 * window):
         shared = dice.choices(alphabet, k=size)
-        sequences += [shared + alphabet[:1] + common[:9], common[:7] + shared, shared + alphabet[1:2]]
+        sequences += [shared + alphabet[:1] + common[:9], shared + alphabet[1:2]]
+        sequences.append(common[:7] + shared)
     for _ in range(12):
         start, size = dice.randrange(4 * window), dice.randrange(window // 2, 2 * window)
         before, after = (dice.choices(alphabet, k=dice.randrange(window)) for _ in range(2))

@@ -53,7 +53,8 @@ def test_near_copies_share_the_smallest_id_that_links_reach(spark):
     for step in range(40):
         words[29 * step] = "changed"
         texts.append(" ".join(words))
-    texts += [*ODD_TEXTS, "Two  Words", "two\nwords", "a b c d", *(made_up_text(50, n) for n in range(9))]
+    texts += [*ODD_TEXTS, "Two  Words", "two\nwords", "a b c d"]
+    texts += [made_up_text(50, seed) for seed in range(9)]
     fingerprints = dict(enumerate(map(brute_force.simhash, texts)))
     components = brute_force.fingerprint_components(fingerprints, 2)
     assert len(set(components.values())) < len(set(fingerprints.values()))

@@ -12,8 +12,8 @@ from claimsift.llm.url_filter import (
     canonical_url,
     filter_urls,
 )
-from tests.helpers import by_key, frame
-from tests.llm.corpora import plan_of, untidy_documents, untidy_results
+from tests.helpers import by_key, frame, plan_of
+from tests.llm.corpora import untidy_documents, untidy_results
 
 
 def urls(spark, values):
