@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
     It also becomes the checkpoint folder if there is none. Only a local session may leave the
-    setting out, and then gets a temporary folder.
+    setting out, and then gets a temporary folder that goes when the application ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -38,7 +38,7 @@ def shared_folder(spark: SparkSession) -> Location:
             raise ClaimsiftError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach."
             )
-        path = tempfile.mkdtemp(prefix="claimsift-")
+        path = TemporaryFolder(Location(spark, tempfile.gettempdir())).path
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Location(spark, path)

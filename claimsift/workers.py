@@ -2,6 +2,7 @@
 
 import gc
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from functools import cache
@@ -17,6 +18,9 @@ _ARCHIVE = "claimsift-code.zip"
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * 2**20
 
+# Spark refuses a second file of the same name, as two threads would send.
+_sending = threading.Lock()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the package to the executors, once, so that it need not be installed there.
@@ -26,15 +30,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files(__package__), __package__):
-            archive.writestr(name, source)
-    target = TemporaryFolder(shared_folder(spark)) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
+    with _sending:
+        if not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            target = TemporaryFolder(shared_folder(spark)) / _ARCHIVE
+            target.write_bytes(_packed_sources())
+            spark.sparkContext.addPyFile(target.uri())
 
 
 @cache
@@ -47,6 +47,14 @@ def settle_worker() -> None:
     gc.freeze()
 
 
+def _packed_sources() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    return content.getvalue()
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
