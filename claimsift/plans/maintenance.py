@@ -99,7 +99,7 @@ class ClaimStore:
         added = self.claims.changes(version)
         if version == 0:
             return revisions.initial_provider_days(added)
-        replaced = self.claims.read(version - 1, lambda rows: rows.join(added, "claim_id", "semi"))
+        replaced = self.claims.rows_for(added, version - 1)
         removed = materialize(replaced.select(*revisions.PROVIDER_DAY))
         touched = added.select("provider_id").union(removed.select("provider_id"))
         stored = self.provider_days.rows_for(touched, version - 1)
