@@ -23,7 +23,7 @@ from claimsift.llm import (
 from claimsift.llm.arrays import offsets_of
 from claimsift.llm.frames import Columns, annotate
 from claimsift.llm.url_filter import ALLOW, BLOCK, UrlRule
-from claimsift.sources.scratch import scratch_folder
+from claimsift.sources.outputs import OutputFolder
 from claimsift.sources.tables import Table
 
 DOCUMENTS = Table("documents", "doc_id long, text string, lang string, source string, n_chars long")
@@ -68,21 +68,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and sum up each document as it is read back."""
-    return write_and_verify_tokens(DOCUMENTS.read(spark, data_dir))
+    return write_and_verify_tokens(DOCUMENTS.read(spark, data_dir), OutputFolder.temporary(spark))
 
 
 def write_and_verify_tokens(
-    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame, output: OutputFolder, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write a token folder, and return each stored document's place, length and checksum.
+    """Store the folder ``tokens``, and return each document's place, length and checksum in it.
 
-    The checksum is the CRC-32 of its ids as little-endian 32-bit numbers. Without ``path`` the
-    folder lasts as long as the application. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``.
+    The checksum is the CRC-32 of its ids as little-endian 32-bit numbers. ``tokenizer_dir``
+    defaults to ``$TOKENIZER_DIR``.
     """
-    path = path or (scratch_folder(docs.sparkSession) / "tokens").path
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_files.write_tokens(docs, path, tokenizer, END_ID)
-    stored = token_files.read_tokens(docs.sparkSession, path)
+    folder = output.stage(
+        "tokens", lambda staging: token_files.write_tokens(docs, staging.path, tokenizer, END_ID)
+    )
+    stored = token_files.read_tokens(docs.sparkSession, folder.path)
     return annotate(stored, ["ids"], _checksums, "ids_crc32 long").drop("ids")
 
 

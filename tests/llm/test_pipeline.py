@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from claimsift.llm.queries import BENCHMARK, DOCUMENTS
 from claimsift.llm.token_files import read_tokens
-from tests.helpers import frame
+from tests.helpers import Stop, frame, stop
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import made_up_text, with_clashing_columns
 
@@ -78,8 +78,12 @@ def test_an_empty_table_passes_through(apply, stage):
     assert not apply(stage, [])
 
 
-def test_the_token_files_hold_only_what_every_stage_kept(spark, data_dir, tmp_path):
-    rows = corpus_pipeline.run(spark, data_dir, str(tmp_path / "tokens")).orderBy("start").collect()
+def test_a_resumed_run_writes_only_what_every_stage_kept(spark, data_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(corpus_pipeline.queries, "annotate", stop)
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline.language, "fit_language_models", stop)
+    rows = corpus_pipeline.run(spark, data_dir, str(tmp_path)).orderBy("start").collect()
     assert {row.doc_id for row in rows} == {row[0] for row in CLEAN + ODD}
     assert max(Counter(row.doc_id for row in rows).values()) == 2
     assert [row.start for row in rows] == [0, *(row.start + row.n_tokens for row in rows[:-1])]
