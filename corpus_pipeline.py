@@ -52,13 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_files(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: OutputFolder | None = None
 ) -> DataFrame:
     """Write the tokens of every row, repeats included, and return their places and checksums.
 
     A null or empty text is just the end id, and null ids come last.
     """
-    return queries.write_and_verify_tokens(docs, path)
+    return queries.write_and_verify_tokens(docs, output or OutputFolder.temporary(spark))
 
 
 STAGES = [
@@ -70,15 +70,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again by the next.
 
-    The token files go to ``token_path``; without one they last as long as the application.
+    The stages and the folder ``tokens`` go to ``output_path``, and a run that is started again
+    goes on from the last finished stage. Without a path they last as long as the application.
     """
-    output = OutputFolder.temporary(spark)
+    output = OutputFolder(spark, output_path) if output_path else OutputFolder.temporary(spark)
+    inputs = (table.locate(spark, sf_dir) for table in (queries.DOCUMENTS, queries.BENCHMARK))
+    output.pin(input_bytes={table.path: table.n_bytes() for table in inputs})
+    stages = dict(STAGES, token_output=partial(write_token_files, output=output))
     docs = queries.DOCUMENTS.read(spark, sf_dir)
-    last_stage = partial(write_token_files, path=token_path or f"{output.location}/tokens")
-    for name, stage in (dict(STAGES) | {"token_output": last_stage}).items():
+    for name, stage in stages.items():
         with scratch_scope(), releasing_shuffles(spark):
             docs = output.table(name, partial(stage, spark, docs, sf_dir))
     return docs
@@ -91,7 +94,7 @@ def _documents(rows: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
     parser.add_argument("data", help="folder of the tables documents and benchmark")
-    parser.add_argument("tokens", help="new folder for the token files")
+    parser.add_argument("output", help="output folder; name it again to resume after a stop")
     arguments = parser.parse_args()
-    written = run(build_session(), arguments.data, arguments.tokens)
+    written = run(build_session(), arguments.data, arguments.output)
     written.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
