@@ -11,9 +11,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.functions.basic import flag
 from claimsift.llm import arrays
 from claimsift.llm.frames import Columns, map_batches, pieces
 from claimsift.llm.text import flat_bytes
@@ -31,21 +32,29 @@ WindowCutter = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray,
 def repeated_windows(contexts: DataFrame, cut_windows: WindowCutter) -> DataFrame:
     """For each ``key`` with any, the runs of windows that also occur elsewhere.
 
-    They come as ``removed_spans``, a list of their ``first`` and ``last`` positions.
+    They come as ``removed_spans``, a list of numbers with the first position in the upper 32 bits
+    and the last in the next 31.
 
     A range sort cuts a frequent seed over many pieces. The first and last seed of a piece may
     therefore go on in another, and each of their distinct windows is compared once more by its
-    128-bit digest. However common a window is, that step gets it at most once per piece.
+    128-bit digest. Such a window counts as repeated unless its digest turns out to be unique, so
+    the occurrences of a common one are only ever counted, and never brought together.
     """
     order = ["seed", F.xxhash64("content")]
     ordered = contexts.repartitionByRange(*order, "key", "start").sortWithinPartitions(*order)
     schema = "key long, first int, last int, digest binary"
     found = materialize(map_batches(ordered, partial(_compare, cut_windows), schema))
 
-    n_pieces = F.count("*").over(Window.partitionBy("digest"))
-    across = found.where("digest IS NOT NULL").withColumn("n_pieces", n_pieces)
-    runs = found.where("digest IS NULL").union(across.where("n_pieces > 1").drop("n_pieces"))
-    return runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("removed_spans"))
+    by_digest = found.where("digest IS NOT NULL").groupBy("digest")
+    place = (F.min(name).alias(name) for name in ("key", "first", "last"))
+    unique = by_digest.agg(*place, (F.count("*") == 1).alias("is_unique")).where("is_unique")
+    marked = found.withColumn("is_unique", F.lit(False)).unionByName(unique)
+    # Spark subtracts lists of numbers in linear time, but lists of structs pair by pair.
+    is_certain = flag(F.isnull("digest"))
+    run = F.shiftleft(F.col("first").cast("long"), 32) + 2 * F.col("last").cast("long") + is_certain
+    is_unique = F.col("is_unique")
+    suspected, cleared = (F.collect_list(F.when(side, run)) for side in (~is_unique, is_unique))
+    return marked.groupBy("key").agg(F.array_except(suspected, cleared).alias("removed_spans"))
 
 
 def _compare(cut_windows: WindowCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -94,11 +103,9 @@ class Removal:
 
 def cover(runs: pa.ListArray, offsets: np.ndarray, window: int) -> Removal:
     """Chain the runs of :func:`repeated_windows` into the maximal spans that they cover."""
-    flat = runs.flatten()
+    firsts, lasts = np.divmod(runs.flatten().to_numpy() >> 1, 2**31)
     texts = arrays.owners_of(runs.value_lengths().fill_null(0).to_numpy()) << 32
-    starts, ends = arrays.merge_spans(
-        texts + flat.field("first").to_numpy(), texts + flat.field("last").to_numpy() + window
-    )
+    starts, ends = arrays.merge_spans(texts + firsts, texts + lasts + window)
     owners, starts, sizes = starts >> 32, starts & 0xFFFFFFFF, ends - starts
     is_kept = np.ones(offsets[-1], bool)
     is_kept[arrays.ranges(offsets[owners] + starts, sizes)] = False
