@@ -1,6 +1,7 @@
 """Encode batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched
@@ -19,7 +20,7 @@ _WORDS_PER_CALL = 200
 _ID_LISTS = pa.list_(pa.int32())
 
 # A rare word of one token, which shows where each of several words ends in their joint encoding.
-_SEPARATOR = " \x01 "
+_SEPARATOR = b" \x01 "
 _CLOSING_MARKS = ".,;:!?"
 
 # Steps of a tokenizer's definition that treat each word by itself and drop the white space.
@@ -59,10 +60,13 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, so the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = works_word_by_word(json.loads(definition))
+        self._separator_ids = self._ids(_SEPARATOR.decode())
         self._known = pa.schema({"word": pa.binary(), "ids": _ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,25 +83,27 @@ class Encoder:
         """The ids of each word. A full cache starts again from these words."""
         remembered = self._known.filter(pc.is_in(self._known["word"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, remembered["word"])))
-        runs = [*map(self._encode_together, batched(strings(new), _WORDS_PER_CALL))]
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        runs = [*map(self._encode_together, batched(words, _WORDS_PER_CALL))]
         learned = pa.table({"word": new, "ids": pa.chunked_array(runs, _ID_LISTS).combine_chunks()})
         found = pa.concat_tables([remembered, learned])
         is_full = self._known.nbytes > MAX_CACHE_BYTES
         self._known = found if is_full else pa.concat_tables([self._known, learned])
         return found["ids"].combine_chunks().take(pc.index_in(distinct, found["word"]))
 
-    def _encode_together(self, words: Sequence[str]) -> pa.ListArray:
-        ids = np.array(self._ids(_SEPARATOR.join(["", *words, ""])), np.int32)
-        edges = np.flatnonzero(np.isin(ids, self._ids(_SEPARATOR)))
+    def _encode_together(self, words: Sequence[bytes]) -> pa.ListArray:
+        joined = _SEPARATOR.join([b"", *words, b""]).decode(errors="replace")
+        ids = np.array(self._ids(joined), np.int32)
+        edges = np.flatnonzero(np.isin(ids, self._separator_ids, kind="sort"))
         if len(edges) != len(words) + 1:
-            return self._encode_each(words)
+            return self._encode_each(strings(pa.array(words)))
         return pa.ListArray.from_arrays(edges - np.arange(len(edges)), np.delete(ids, edges))
 
     def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
         return pa.array([self._ids(text) for text in texts], _ID_LISTS)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
