@@ -81,7 +81,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         written = 0
-        for piece in pieces(batches, "text", 8 * PIECE_BYTES):
+        for piece in pieces(batches, "text", 2 * PIECE_BYTES):
             ids, offsets = shared_encoder(definition.value).encode(piece["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield {
