@@ -27,6 +27,7 @@ REPEAT_WINDOW = 3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _VERDICT = "base_failed boolean, kept boolean, rejected_by string"
+_SAMPLE_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -115,13 +116,19 @@ def profile_rules(
     """How many sampled texts each ``rule`` has ``tried`` and ``rejected``, and its ``seconds``.
 
     Each rule runs on all sampled texts that pass the base test, as only those meet the cascade.
+    The time is to reflect the cost per text, not per call or per worker. So the sample, which lies
+    thinly over a large table, is packed into full batches, and a rule's first call is not timed.
     """
 
     def time_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        warmed_up = set()
         for piece in pieces(batches, "text"):
             counts = count_texts(piece["text"])
             texts = pa.record_batch({"text": piece["text"], **counts}).filter(~_fails_base(counts))
             for rule in rules if len(texts) else ():
+                if rule.name not in warmed_up:
+                    rule.rejects(texts[:1])
+                    warmed_up.add(rule.name)
                 start = time.process_time()
                 rejected = rule.rejects(texts).sum()
                 found = {"rejected": [rejected], "seconds": [time.process_time() - start]}
@@ -129,6 +136,7 @@ def profile_rules(
 
     share = min(1.0, sample_rows / max(docs.count(), 1))
     sample = docs.select(F.col(text_column).alias("text")).sample(share, seed=SEED)
+    sample = sample.repartition(1 + sample_rows // _SAMPLE_ROWS_PER_TASK)
     runs = map_batches(sample, time_rules, "rule string, tried long, rejected long, seconds double")
     return runs.groupBy("rule").agg(*(F.sum(name).alias(name) for name in runs.columns[1:]))
 

@@ -1,11 +1,13 @@
 """The cascade of quality rules. The junk is made up for the tests."""
 
+import time
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimsift.llm.quality_rules import Rule, apply_quality_rules, count_texts, ratio
+from claimsift.llm.quality_rules import Rule, apply_quality_rules, count_texts, profile_rules, ratio
 from tests.helpers import by_key, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -66,6 +68,21 @@ def test_the_rule_that_rejects_most_for_its_cost_goes_first(spark):
     assert by_key(verdicts, "rejected_by", "count") == {None: 5, "slow": 5, "best": 200}
 
 
+def test_a_scattered_sample_is_timed_in_full_batches_and_without_set_up(spark):
+    calls = []
+
+    def costly_to_call(texts):
+        until = time.process_time() + (0.05 if calls else 0.5)
+        while time.process_time() < until:
+            pass
+        calls.append(len(texts))
+        return np.zeros(len(texts))
+
+    docs = documents(spark, [made_up_text(60, seed) for seed in range(24)]).repartition(12)
+    profile = profile_rules(docs, [Rule("costly", costly_to_call)], sample_rows=100).first()
+    assert profile.tried == 24 and 0.05 <= profile.seconds < 0.3
+
+
 def test_a_rule_sees_only_what_the_rules_before_it_let_through(spark):
     def only_short_texts(texts):
         assert np.max(texts["n_words"]) <= 60
