@@ -32,6 +32,14 @@ def test_a_table_beyond_the_broadcast_limit_is_shuffled(spark, as_if_huge):
     assert "Broadcast" not in plan_of(lookup(spark.range(9), spark.range(5), ["id"]))
 
 
+def test_many_rows_from_small_files_are_not_broadcast(spark):
+    table = materialize(spark.range(300_000))
+    exploded = materialize(spark.range(9)).withColumn("copy", F.explode(F.lit([*range(20)])))
+    assert skew.is_small(table) and skew.is_small(exploded)
+    assert "Broadcast" not in plan_of(lookup(exploded, table, ["id"], "inner"))
+    assert "Broadcast" not in plan_of(skew.narrow_to(exploded, table, ["id"]))
+
+
 def test_identical_rows_of_a_dominant_key_are_spread_evenly(spark):
     key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
     rows = spark.range(0, 1_200_000, numPartitions=40).select(key)
