@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from claimsift.llm.language import character_ngrams, fit_language_models, identify_languages
-from tests.helpers import frame
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import (
     ODD_TEXTS,
     SYLLABLES,
@@ -88,6 +88,13 @@ def test_models_of_a_bounded_size_still_tell_the_languages_apart(training):
     assert found.where("lang_pred != lang").isEmpty()
 
 
+def test_no_result_depends_on_how_many_ngrams_are_broadcast(spark, training, models):
+    texts = [made_up_text(25, no, lang) for lang in SYLLABLES for no in range(500, 510)]
+    docs = documents(spark, [*ODD_TEXTS, *texts, texts[0]])
+    joined = identify_languages(docs, fit_language_models(training, max_ngrams=60))
+    assert_same_rows(joined, identify_languages(docs, models))
+
+
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = frame(spark, [("b", "same text"), ("a", "same text")], SCHEMA)
     found = identify_languages(twins, fit_language_models(twins))
