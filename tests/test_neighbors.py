@@ -42,6 +42,20 @@ def test_the_search_within_a_task_is_exact(n_levels):
     assert np.allclose(np.sqrt(squared), np.take_along_axis(distances, nearest, axis=1))
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_differences_below_single_precision_still_decide(scale):
+    dice = np.random.default_rng(4)
+    points = scale * (dice.integers(0, 3, (900, 3)) + 1e-9 * dice.normal(size=(900, 3)))
+    nearest, _ = space.search(points, np.full(len(points), np.inf), points, 3, k=6)
+    assert np.array_equal(nearest, np.argsort(distances_between(points))[:, :6])
+
+
+def test_gaps_are_measured_for_the_chosen_rows_without_a_copy_of_the_points():
+    extent = space.Extent.of(np.array([[0.0, 1], [2.0, 2]]), n_numeric=1)
+    axes = np.array([[1.0, 9.0, 5.0, 1.0], [1, 1, 3, 0]])
+    assert list(extent.gaps(axes, np.array([0, 2, 3]))) == [0, 3**2 + 2, 1]
+
+
 @pytest.mark.parametrize("n_levels", [0, 2])
 def test_the_search_across_cells_is_exact_wherever_the_cuts_lie(spark, n_levels):
     points = troublesome_points(600, n_levels)
