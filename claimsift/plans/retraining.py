@@ -3,7 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from claimsift.operators import curves
 from claimsift.operators.boosting import DEFAULT_PARAMS, FraudModel, train_classifier
-from claimsift.operators.encoding import Encoder, with_plain_names
+from claimsift.operators.encoding import NEVER_FEATURES, Encoder, with_plain_names
 from claimsift.operators.evaluation import decided
 from claimsift.operators.features import BILLED_DEVIATION, billed_deviation, engineer_features
 from claimsift.operators.growing import BoostingParams
 from claimsift.operators.history import USUAL_BILL
 from claimsift.operators.skew import lookup
+from claimsift.plans.preparation import id_columns
 from claimsift.schema import PROBABILITY, SERVICE_DATE
 from claimsift.sources.files import Location
 from claimsift.sources.outputs import OutputFolder, fingerprint
-from claimsift.sources.scratch import scratch_scope
+from claimsift.sources.scratch import materialize, scratch_scope
 
 CONCURRENT_VERSIONS = 5
 
@@ -61,12 +62,20 @@ def _train_and_score(
     is_earlier = F.col(SERVICE_DATE) < start
     means = folder.table("usual_bills", lambda: USUAL_BILL.summary(rows.where(is_earlier)))
     compared = lookup(rows, means, USUAL_BILL.keys).withColumn(BILLED_DEVIATION, billed_deviation())
-    training = compared.where(is_earlier)
-    saved = folder.stage("encoder", lambda path: Encoder.fit(training, "verdict").save(path))
+
+    @cache
+    def training() -> DataFrame:
+        """Scaler, levels and trees all read these rows, which meet their means only once."""
+        features = compared.drop(*NEVER_FEATURES).columns
+        earlier = compared.where(is_earlier)
+        return materialize(earlier.select(*id_columns(rows), "verdict", *features))
+
+    saved = folder.stage("encoder", lambda path: Encoder.fit(training(), "verdict").save(path))
     encoder = Encoder.load(saved)
 
     def train(path: Location) -> None:
-        model = train_classifier(encoder.transform(training), encoder.layout(), "verdict", params)
+        encoded = encoder.transform(training())
+        model = train_classifier(encoded, encoder.layout(), "verdict", params)
         model.save(path, n_train=n_train)
 
     def score() -> DataFrame:
