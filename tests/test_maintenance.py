@@ -18,6 +18,7 @@ from tests.helpers import (
     claims_frame,
     feed_frame,
     message,
+    plan_of,
     run_sql,
     stop,
 )
@@ -98,3 +99,17 @@ def test_any_cut_of_the_feed_ends_as_a_full_rebuild(spark, awkward_data, output)
     assert_same_rows(store.provider_days.read(), rebuilt)
     labels = ("claim_id", "is_fraud")
     assert_same_rows(store.labels.read().select(*labels), label_claims(claims).select(*labels))
+
+
+def test_the_first_load_drops_repeats_in_the_sort_that_orders_it(spark, small_data):
+    claims = CLAIMS.read(spark, small_data)
+    first = revisions.initial_claim_rows(claims).orderBy("claim_id")
+    plan = plan_of(first)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
+    assert_same_rows(first.select(*claims.columns), claims.distinct())
+
+
+def test_a_flood_of_one_claim_is_loaded_once(spark, as_if_huge):
+    claims = claims_frame(spark, [claim("flood")] * 30 + [claim("single")])
+    first = revisions.initial_claim_rows(claims)
+    assert by_key(first, "claim_id", "change_kind") == {"flood": "kept", "single": "kept"}
