@@ -71,6 +71,32 @@ def test_the_search_across_cells_is_exact_wherever_the_cuts_lie(spark, n_levels)
     assert_same_rows(nearest_neighbors(as_frame(spark, points), 5, n_levels), found)
 
 
+def test_the_search_by_views_is_exact_and_breaks_ties_by_id(spark):
+    dice = np.random.default_rng(6)
+    levels = dice.integers(-8, [90, 30, 4], (700, 3)).clip(0)
+    points = np.column_stack([dice.integers(0, 5, (700, 2)) / 2, levels])
+    points[:20], points[-1, 0] = points[0], 4096
+    assert len(space.views_of(points, n_numeric=2)) == 4
+    distances = distances_between(points, 3)
+    np.fill_diagonal(distances, np.inf)
+    found = nearest_neighbors(as_frame(spark, points), 5, 3, 60, 50).toPandas()
+    found = found.sort_values(["id", "neighbor_rank"])
+    assert np.array_equal(found.neighbor_id, np.argsort(distances, kind="stable")[:, :5].ravel())
+
+
+def test_points_visit_few_cells_though_their_neighbours_have_other_levels(spark, monkeypatch):
+    dice, n_queries, meet = np.random.default_rng(7), [], Cells.meet
+    points = np.column_stack([dice.normal(size=(4000, 4)) / 2, dice.integers(1, 41, (4000, 2))])
+
+    def count_and_meet(cells, queries, *arguments):
+        n_queries.append(queries.count())
+        return meet(cells, queries, *arguments)
+
+    monkeypatch.setattr(Cells, "meet", count_and_meet)
+    nearest_neighbors(as_frame(spark, points), 5, 2, min_cell_rows=100, max_cell_rows=200)
+    assert sum(n_queries) < 7 * len(points)
+
+
 @pytest.mark.parametrize("search", [nearest_neighbors, approximate_neighbors])
 @pytest.mark.parametrize("n", [0, 1, 3])
 def test_few_points_have_fewer_neighbours(spark, search, n):
